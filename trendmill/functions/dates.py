@@ -118,7 +118,7 @@ def request_day(text: Column | str, epoch: str = DEFAULTS.epoch) -> Column:
     empty, other forms and dates that do not exist (``31/02/2011``).
     """
     s = F.trim(_col(text))
-    date = F.when(s.rlike(REQUEST_DATE_PATTERN), F.try_to_date(s, F.lit("d/M/yyyy")))
+    date = F.when(s.rlike(REQUEST_DATE_PATTERN), F.try_to_date(s, "d/M/yyyy"))
     return day_index(date, epoch)
 
 

@@ -66,4 +66,3 @@ def bucket_series(hours_col: str, factor: int) -> tuple[F.Column, int]:
     return F.array(*[bucket(b) for b in range(n)]), n
 
 
-KEY_COLUMNS = list(HOUR_KEY)

@@ -34,7 +34,7 @@ def _fields(line: Column) -> Column:
 
 def _long_digits(text: Column) -> Column:
     """BIGINT of an ASCII digit string, NULL when not digits or above 2^63-1."""
-    return F.when(text.rlike(DIGITS), F.try_cast(text, "bigint"))
+    return F.when(text.rlike(DIGITS), text.try_cast("bigint"))
 
 
 def parse_columns(line: Column | str = "line") -> dict[str, Column]:

@@ -21,15 +21,17 @@ def collapse_keys(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*HOUR_KEY).agg(F.max("views").alias("views")).select(*FACT_COLUMNS)
 
 
-def merge_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
+def merge_rows(stored: DataFrame, new: DataFrame, prefer_new: bool = True) -> DataFrame:
     """Merge new rows into stored rows by key.
 
-    A key present in ``new`` takes the new views, higher or lower; other
-    stored keys keep their (largest) views.  One aggregation ranks every row
+    With ``prefer_new`` a key present in ``new`` takes the new views, higher or
+    lower; other stored keys keep their (largest) views.  Without it every key
+    keeps its largest views from either side.  One aggregation ranks every row
     by (is new, views), which removes repeats on both sides in the same pass.
     """
+    rank = 1 if prefer_new else 0
     tagged = stored.select(*FACT_COLUMNS, F.lit(0).alias("_new")).unionByName(
-        new.select(*FACT_COLUMNS, F.lit(1).alias("_new"))
+        new.select(*FACT_COLUMNS, F.lit(rank).alias("_new"))
     )
     return (
         tagged.groupBy(*HOUR_KEY)
@@ -70,24 +72,26 @@ class FactTable:
             .parquet(self.path)
         )
 
-    def merge(self, new: DataFrame) -> list[int]:
+    def merge(self, new: DataFrame, days: list[int] | None = None, prefer_new: bool = True) -> list[int]:
         """Merge ``new`` rows by key, rewriting only the days they touch.
 
-        The touched days are a calendar-bounded list, read to the driver to
-        prune the old partitions.  The merged days are checkpointed to cut
-        their lineage from the files they replace, then written with dynamic
-        partition overwrite so other days stay untouched.  Returns the days.
+        ``days`` may name the touched days when the caller knows them (from
+        file names); otherwise they are read from ``new``.  The list is bounded
+        by the calendar and prunes the old partitions.  The merged days are
+        checkpointed to cut their lineage from the files they replace, then
+        written with dynamic partition overwrite so other days stay untouched.
+        ``prefer_new`` is passed to :func:`merge_rows`.  Returns the days.
         """
         new = new.select(*FACT_COLUMNS)
-        if not self.exists():
-            self.replace(collapse_keys(new))
-            return sorted(r.day for r in self.read().select("day").distinct().collect())
-        new = new.checkpoint()
-        days = sorted(r.day for r in new.select("day").distinct().collect())
+        if days is None:
+            days = sorted(r.day for r in new.select("day").distinct().collect())
         if not days:
             return []
+        if not self.exists():
+            self.replace(collapse_keys(new))
+            return days
         old = self.read().where(F.col("day").isin(days))
-        merged = merge_rows(old, new).checkpoint()
+        merged = merge_rows(old, new, prefer_new).checkpoint()
         (
             merged.hint("rebalance", "day")
             .write.mode("overwrite")

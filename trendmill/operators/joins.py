@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most that many)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, checked: bool | None = None) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
-    Counting reads only the small side.  A larger side is returned as is, and
-    the planner falls back to a shuffled join (adaptive execution may still
-    switch to a broadcast once it sees real sizes).
+    Counting reads only the small side; ``checked`` passes a result of
+    :func:`fits_broadcast` already known.  A larger side is returned as is,
+    and the planner falls back to a shuffled join (adaptive execution may
+    still switch to a broadcast once it sees real sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    small = fits_broadcast(df, max_rows) if checked is None else checked
+    return F.broadcast(df) if small else df

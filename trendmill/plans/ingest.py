@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trendmill.config import DEFAULTS, new_work_dir
 from trendmill.operators import audit, loading
+from trendmill.operators.joins import fits_broadcast
 from trendmill.sources import dumps, files
 from trendmill.sources.store import FactTable, collapse_keys
 from trendmill.sources.tables import DataFolder, conform
@@ -46,29 +47,39 @@ def bytes_per_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.bytes_per_view(DataFolder(spark, data_dir).dump_lines)
 
 
+def write_rejects(lines: DataFrame, overrides: DataFrame, rejects_dir: str) -> None:
+    """Store the lines that do not parse, per file name.
+
+    Each file's rejects replace its earlier ones, so reloading a file never
+    duplicates them.
+    """
+    bad = loading.rejects(lines, overrides).withColumn("file_name", F.regexp_extract("path", r"([^/]*)$", 1))
+    (
+        bad.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name")
+        .parquet(rejects_dir)
+    )
+
+
 def load_lines(
     spark: SparkSession,
     lines: DataFrame,
     overrides: DataFrame,
     table_dir: str,
-    rejects_dir: str,
+    rejects_dir: str | None,
     threshold: int = DEFAULTS.threshold,
+    days: list[int] | None = None,
 ) -> list[int]:
     """Merge cleaned rows of ``lines`` into the table at ``table_dir``; keep rejects.
 
-    Rejected lines are written per loaded file name, replacing that file's
-    earlier rejects, so reloading a file never duplicates them.  Returns the
-    days written.
+    ``days`` may list the days the lines cover when the caller knows them from
+    file names.  Returns the days written.
     """
-    bad = loading.rejects(lines, overrides).withColumn("file_name", F.regexp_extract("path", r"([^/]*)$", 1))
-    (
-        bad.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(rejects_dir)
-    )
+    if rejects_dir is not None:
+        write_rejects(lines, overrides, rejects_dir)
     rows = loading.ingest_rows(lines, overrides, threshold)
-    return FactTable(spark, table_dir).merge(rows)
+    return FactTable(spark, table_dir).merge(rows, days=days)
 
 
 def ingest(spark: SparkSession, data_dir: str, table_dir: str | None = None, rejects_dir: str | None = None) -> DataFrame:
@@ -154,14 +165,20 @@ def ingest_incremental(
     def log() -> DataFrame:
         return conform(spark.read.parquet(log_dir), "loaded_files")
 
-    pending = files.pending_files(t.dump_files, t.file_overrides, log())
+    overrides = t.file_overrides.cache()
+    small = fits_broadcast(overrides)
+    pending = files.pending_files(t.dump_files, overrides, log())
     todo = pending.orderBy("day", "hour", "file_name").collect()
+    if not todo:
+        return table.read()
+    write_rejects(t.dump_lines.where(F.col("path").isin([r.source_path for r in todo])), overrides, rejects_dir)
     next_batch = (log().agg(F.max("batch_id")).first()[0] or 0) + 1
     for start in range(0, len(todo), batch_files):
         batch = todo[start : start + batch_files]
         paths = [r.source_path for r in batch]
         lines = t.dump_lines.where(F.col("path").isin(paths))
-        load_lines(spark, lines, t.file_overrides, table.path, rejects_dir)
+        days = sorted({r.day for r in batch})
+        table.merge(loading.ingest_rows(lines, overrides, small=small), days=days)
         stamp = datetime.now().replace(microsecond=0)
         entries = spark.createDataFrame(
             [(r.file_name, next_batch, stamp) for r in batch],
@@ -169,6 +186,7 @@ def ingest_incremental(
         )
         entries.write.mode("append").parquet(log_dir)
         next_batch += 1
+    overrides.unpersist()
     return table.read()
 
 

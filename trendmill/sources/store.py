@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.config import HOUR_KEY
-from trendmill.sources.tables import conform
 
 FACT_COLUMNS = ["projectcode", "page", "views", "day", "hour"]
 
@@ -40,27 +39,34 @@ def merge_rows(stored: DataFrame, new: DataFrame, prefer_new: bool = True) -> Da
     )
 
 
+FACT_SCHEMA = "projectcode string, page string, views bigint, hour int, day int"
+
+
 class FactTable:
     """A day-partitioned Parquet fact table at ``path``.
 
     Writes use a rebalance on ``day``: adaptive execution splits a hot day
     over several tasks and packs small days together, so files stay large
-    without sending one whole day through a single task.
+    without sending one whole day through a single task.  One writer at a
+    time is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.staging = f"{self.path}_staging"
+        self._exists = False
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).inputFiles()
-        except Exception:  # a missing folder raises an analysis error
-            return False
-        return True
+        if not self._exists:
+            try:
+                self._exists = bool(self.spark.read.schema(FACT_SCHEMA).parquet(self.path).inputFiles())
+            except Exception:  # a missing folder raises an analysis error
+                return False
+        return self._exists
 
     def read(self) -> DataFrame:
-        return conform(self.spark.read.parquet(self.path), "pageviews")
+        return self.spark.read.schema(FACT_SCHEMA).parquet(self.path).select(*FACT_COLUMNS)
 
     def replace(self, rows: DataFrame) -> None:
         """Write ``rows`` as the whole table in one overwrite, partitioned by day."""
@@ -71,6 +77,7 @@ class FactTable:
             .partitionBy("day")
             .parquet(self.path)
         )
+        self._exists = True
 
     def merge(self, new: DataFrame, days: list[int] | None = None, prefer_new: bool = True) -> list[int]:
         """Merge ``new`` rows by key, rewriting only the days they touch.
@@ -78,9 +85,10 @@ class FactTable:
         ``days`` may name the touched days when the caller knows them (from
         file names); otherwise they are read from ``new``.  The list is bounded
         by the calendar and prunes the old partitions.  The merged days are
-        checkpointed to cut their lineage from the files they replace, then
-        written with dynamic partition overwrite so other days stay untouched.
-        ``prefer_new`` is passed to :func:`merge_rows`.  Returns the days.
+        first written to a staging table, which cuts their lineage from the
+        files they replace, then copied over with dynamic partition overwrite
+        so other days stay untouched.  ``prefer_new`` is passed to
+        :func:`merge_rows`.  Returns the days.
         """
         new = new.select(*FACT_COLUMNS)
         if days is None:
@@ -91,9 +99,10 @@ class FactTable:
             self.replace(collapse_keys(new))
             return days
         old = self.read().where(F.col("day").isin(days))
-        merged = merge_rows(old, new, prefer_new).checkpoint()
+        merge_rows(old, new, prefer_new).write.mode("overwrite").parquet(self.staging)
+        staged = self.spark.read.schema(FACT_SCHEMA).parquet(self.staging).select(*FACT_COLUMNS)
         (
-            merged.hint("rebalance", "day")
+            staged.hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")

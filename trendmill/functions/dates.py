@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trendmill.config import DEFAULTS
 
 # Full dump file name: date, hour, minutes and seconds.
-DUMP_NAME_PATTERN = r"^pagecounts-([0-9]{8})-([0-9]{2})([0-9]{2})([0-9]{2})\.gz$"
+DUMP_NAME_PATTERN = r"^pagecounts-([0-9]{8})-([0-9]{2})([0-9]{2})([0-9]{2})\.gz\z"
 # Looser form used when only the date and hour matter: anywhere in the name.
 DUMP_HOUR_PATTERN = r"pagecounts-([0-9]{8})-([0-9]{2})"
 DUMP_SECONDS_PATTERN = r"pagecounts-([0-9]{8})-([0-9]{6})"
@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """The part of a path after its last '/'."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.regexp_extract(_col(path), r"([^/]*)\z", 1)
 
 
 def is_dump_name(name: Column | str) -> Column:
@@ -108,7 +108,7 @@ def timestamp_day(ts: str, epoch: str = DEFAULTS.epoch) -> int:
     return (day - _dt.date.fromisoformat(epoch)).days
 
 
-REQUEST_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+REQUEST_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def request_day(text: Column | str, epoch: str = DEFAULTS.epoch) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.config import DEFAULTS, new_work_dir
+from trendmill.functions import dates
 from trendmill.operators import audit, loading
 from trendmill.operators.joins import fits_broadcast
 from trendmill.sources import dumps, files
@@ -53,7 +54,7 @@ def write_rejects(lines: DataFrame, overrides: DataFrame, rejects_dir: str) -> N
     Each file's rejects replace its earlier ones, so reloading a file never
     duplicates them.
     """
-    bad = loading.rejects(lines, overrides).withColumn("file_name", F.regexp_extract("path", r"([^/]*)$", 1))
+    bad = loading.rejects(lines, overrides).withColumn("file_name", dates.file_name("path"))
     (
         bad.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -7,8 +7,6 @@ src AS (
     WHERE regexp_full_match(name, 'pagecounts-[0-9]{8}-[0-9]{6}\.gz')
       AND NOT EXISTS (SELECT 1 FROM file_overrides o WHERE o.file_name = l.name AND o.replacement_path <> l.path)
 ),
-p AS (
-),
 reloaded AS (
     SELECT DISTINCT CAST(date_diff('day', DATE '2011-01-01', CAST(try_strptime(substr(name, 12, 8), '%Y%m%d') AS DATE)) AS INTEGER) AS day
     FROM src

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from trendmill.functions import dates
 from trendmill.operators.joins import bounded_broadcast
 
-DIGITS = r"^[0-9]+$"
-DECIMAL_VIEWS = r"^[0-9]+(\.[0-9]*)?$"
+DIGITS = r"^[0-9]+\z"
+DECIMAL_VIEWS = r"^[0-9]+(\.[0-9]*)?\z"
 
 
 def read_dump_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:

@@ -15,7 +15,10 @@ from trendmill.config import DEFAULTS, PAGE_KEY
 from trendmill.functions.scoring import with_trend_score
 from trendmill.operators.pageday import HOURS, bucket_series, daily_views, hour_matrix
 
-RANK_ORDER: list[Column] = [F.desc_nulls_last("score"), F.asc("projectcode"), F.asc("page")]
+def rank_order() -> list[Column]:
+    """Score descending with NULL scores last, then projectcode and page."""
+    return [F.desc_nulls_last("score"), F.asc("projectcode"), F.asc("page")]
+
 RESULT_COLUMNS = ["rank", "projectcode", "page", "total_views", "score", "series"]
 
 
@@ -25,7 +28,7 @@ def top_k(scored: DataFrame, k: int = DEFAULTS.top_k, order: list[Column] | None
     Sort-and-limit plans as a per-partition top-k merged on one task, so only
     ``k`` rows per partition move; the numbering then runs over ``k`` rows.
     """
-    order = order or RANK_ORDER
+    order = order or rank_order()
     best = scored.orderBy(*order).limit(k)
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
@@ -37,7 +40,7 @@ def top_k_per(scored: DataFrame, by: list[str], k: int = DEFAULTS.top_k, order:
     shuffle, so even a group holding a third of all rows sends only ``k`` rows
     per partition to its final task.
     """
-    order = order or RANK_ORDER
+    order = order or rank_order()
     w = Window.partitionBy(*by).orderBy(*order)
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 

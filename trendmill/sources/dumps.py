@@ -21,9 +21,10 @@ def read_dump_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read gzip (or plain) dump files as ``(path, line)`` rows.
 
     The text source decompresses by extension; a truncated gzip raises, so a
-    damaged file fails the load rather than loading half of it.
+    damaged file fails the load rather than loading half of it.  Lines end at
+    ``\n`` only, so a stray carriage return stays part of its line.
     """
-    return spark.read.text(paths).select(
+    return spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
     )
 

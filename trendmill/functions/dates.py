@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """The part of a path after its last '/'."""
-    return F.regexp_extract(_col(path), r"([^/]*)\z", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def is_dump_name(name: Column | str) -> Column:
@@ -59,8 +59,20 @@ def name_hour(name: Column | str) -> Column:
 
 
 def dump_day_hour(name: Column | str, epoch: str = DEFAULTS.epoch) -> tuple[Column, Column]:
-    """Day number and hour of an exact dump name; day NULL for impossible dates."""
-    return day_index(name_date(name), epoch), name_hour(name)
+    """Day number and hour of an exact dump name; day NULL for impossible dates.
+
+    The exact form fixes the positions of the date (12-19) and hour (21-22),
+    so plain substrings and a cast to DATE replace pattern matching; the cast
+    yields NULL for dates that do not exist.
+    """
+    n = _col(name)
+    ymd = F.substring(n, 12, 8)
+    iso = F.concat_ws("-", F.substring(ymd, 1, 4), F.substring(ymd, 5, 2), F.substring(ymd, 7, 2))
+    exact = is_dump_name(n)
+    return (
+        F.when(exact, day_index(iso.try_cast("date"), epoch)),
+        F.when(exact, F.substring(n, 21, 2).cast("int")),
+    )
 
 
 def file_day_hour(name: Column | str, epoch: str = DEFAULTS.epoch) -> tuple[Column, Column]:

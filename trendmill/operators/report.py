@@ -36,22 +36,26 @@ def first_sentences(summaries: DataFrame) -> DataFrame:
     return summaries.select("lang", "title", titles.first_sentences("text").alias("summary"))
 
 
-def summary_lookup(summaries: DataFrame, wanted_titles: DataFrame, lang: str = "en") -> DataFrame:
+def summary_lookup(
+    summaries: DataFrame, wanted_titles: DataFrame, lang: str = "en", small: bool | None = None
+) -> DataFrame:
     """``title, summary`` for the wanted titles that have a summary in ``lang``.
 
     Several rows for one title resolve to the least text in code-point order.
     The summaries are first cut down to the wanted titles by a semi join with
-    the (small, size-checked) title list, so only matches are aggregated.
+    the title list, broadcast when small: ``small`` states a bound the caller
+    knows (for example k winners per ranking), otherwise the list is counted.
     """
     cand = summaries.where((F.col("lang") == lang) & F.col("text").isNotNull())
-    cand = cand.join(bounded_broadcast(wanted_titles.select("title").distinct()), "title", "left_semi")
+    titles_wanted = wanted_titles.select("title").distinct()
+    cand = cand.join(bounded_broadcast(titles_wanted, checked=small), "title", "left_semi")
     best = cand.groupBy("title").agg(F.min("text").alias("text"))
     return best.select("title", titles.first_sentences("text").alias("summary"))
 
 
-def with_summaries(labelled: DataFrame, summaries: DataFrame, lang: str = "en") -> DataFrame:
+def with_summaries(labelled: DataFrame, summaries: DataFrame, lang: str = "en", small: bool | None = None) -> DataFrame:
     """Add each row's summary, or the placeholder when its title has none."""
-    found = summary_lookup(summaries, labelled, lang)
+    found = summary_lookup(summaries, labelled, lang, small)
     out = labelled.join(found, "title", "left")
     return out.withColumn("summary", F.coalesce("summary", F.lit(titles.NO_SUMMARY)))
 

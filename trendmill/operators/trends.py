@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.config import DEFAULTS, PAGE_KEY
-from trendmill.functions.scoring import with_trend_score
+from trendmill.functions.scoring import dense_series, trend_score, with_trend_score
 from trendmill.operators.pageday import HOURS, bucket_series, daily_views, hour_matrix
 
 def rank_order() -> list[Column]:
@@ -99,19 +99,6 @@ def trending_window(pageviews: DataFrame, target_day: int, window: int = DEFAULT
     return top_k(window_scores(pageviews, target_day, window), k).select(*RESULT_COLUMNS)
 
 
-def page_histories(daily: DataFrame) -> DataFrame:
-    """``projectcode, page, history, first_day, last_day`` from daily rows.
-
-    ``history`` maps day to daily views.  A page's history is bounded by the
-    number of days in the calendar, whatever the data volume.
-    """
-    return daily.groupBy(*PAGE_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("day", "views"))).alias("history"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-    )
-
-
 def rank_windows(
     pageviews: DataFrame,
     first_target: int,
@@ -122,26 +109,43 @@ def rank_windows(
 ) -> DataFrame:
     """Trailing-window top ``k`` for every target day in ``first_target .. last_target``.
 
-    Daily sums are computed once and gathered per page; each page then emits
-    one series per target day its history reaches, so deltas never span a
-    window start and no daily row is copied through a shuffle.  ``skip`` lists
-    target days to leave out (for example those with a stored result).
+    Daily sums are computed once.  One ``lag`` per page gives each daily row
+    its previous observed day; the row then counts towards each target day
+    whose window holds it, and its delta only where the previous day lies in
+    the same window, so deltas never span a window start.  The sums per page
+    and target need no further shuffle (the rows are already partitioned by
+    page, in day order).  Series are built for the winners only: at most ``k``
+    rows per target day, a calendar-bounded list that is broadcast.  ``skip``
+    lists target days to leave out (for example those with a stored result).
     """
     lo_day = first_target - window
     rows = pageviews.where(F.col("day").between(lo_day, last_target - 1))
-    hist = page_histories(daily_views(rows))
-    start = F.greatest(F.col("first_day") + 1, F.lit(first_target))
-    stop = F.least(F.col("last_day") + window, F.lit(last_target))
-    targets = F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<int>"))
-    fanned = hist.select(*PAGE_KEY, "history", F.explode(targets).alias("target_day"))
+    daily = daily_views(rows).select(*PAGE_KEY, "day", "views")
+    by_page = Window.partitionBy(*PAGE_KEY).orderBy("day")
+    lagged = daily.withColumns({"_prev_day": F.lag("day").over(by_page), "_prev_views": F.lag("views").over(by_page)})
+    start = F.greatest(F.col("day") + 1, F.lit(first_target))
+    stop = F.least(F.col("day") + window, F.lit(last_target))
+    fanned = lagged.where(start <= stop).withColumn("target_day", F.explode(F.sequence(start, stop)))
     if skip:
         fanned = fanned.where(~F.col("target_day").isin(skip))
-    series = F.transform(
-        F.sequence(F.lit(0), F.lit(window - 1)),
-        lambda j: F.try_element_at(F.col("history"), F.col("target_day") - window + j),
+    in_window = F.col("_prev_day") >= F.col("target_day") - window
+    delta = F.when(
+        in_window, (F.col("views") - F.col("_prev_views")).cast("double") / (F.col("target_day") - F.col("day"))
+    )
+    sums = fanned.groupBy(*PAGE_KEY, "target_day").agg(
+        F.sum("views").alias("total_views"), F.sum(delta).alias("_growth")
+    )
+    scored = sums.withColumn("score", trend_score("_growth", "total_views")).drop("_growth")
+    winners = top_k_per(scored, ["target_day"], k)
+    offset = F.col("day") - (F.col("target_day") - window)
+    inside = daily.join(F.broadcast(winners), list(PAGE_KEY)).where((offset >= 0) & (offset < window))
+    slots = [F.sum(F.when(offset == j, F.col("views"))).alias(f"_d{j}") for j in range(window)]
+    series = dense_series(F.array(*[f"_d{j}" for j in range(window)]))
+    return (
+        inside.groupBy("target_day", "rank", *PAGE_KEY, "total_views", "score")
+        .agg(*slots)
+        .select("target_day", *RESULT_COLUMNS[:-1], series.alias("series"))
     )
-    scored = with_trend_score(fanned.select(*PAGE_KEY, "target_day", series.alias("series")), "series", window)
-    return top_k_per(scored, ["target_day"], k).select("target_day", *RESULT_COLUMNS)
 
 
 def project_leaders(pageviews: DataFrame, day: int, k: int = 3) -> DataFrame:

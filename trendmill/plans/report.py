@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendmill.config import DEFAULTS
 from trendmill.operators import report, trends
+from trendmill.operators.joins import BROADCAST_ROW_LIMIT
 from trendmill.plans.backfill import backfill_24h
 from trendmill.sources.tables import DataFolder
 
@@ -37,8 +38,9 @@ def request_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.request_windows(DataFolder(spark, data_dir).report_requests)
 
 
-def _answers(spark: SparkSession, data_dir: str, k: int = DEFAULTS.top_k) -> tuple[DataFrame, DataFrame]:
-    """Valid requests and the rankings they ask for (only those target days)."""
+def _answers(spark: SparkSession, data_dir: str, k: int = DEFAULTS.top_k) -> tuple[DataFrame, DataFrame, int]:
+    """Valid requests, the rankings they ask for (only those target days) and
+    the most rows those rankings can have (``k`` per requested ranking)."""
     t = DataFolder(spark, data_dir)
     reqs = report.valid_requests(t.report_requests)
     ok = reqs.where(F.col("reason").isNull())
@@ -55,11 +57,11 @@ def _answers(spark: SparkSession, data_dir: str, k: int = DEFAULTS.top_k) -> tup
         parts.append(trends.rank_windows(pv, lo, hi, DEFAULTS.window_days, k, skip=skip).withColumn("period", F.lit(1)))
     if not parts:
         empty = "target_day int, rank int, projectcode string, page string, total_views bigint, score double, series array<bigint>, period int"
-        return reqs, spark.createDataFrame([], empty)
+        return reqs, spark.createDataFrame([], empty), 0
     rankings = parts[0]
     for p in parts[1:]:
         rankings = rankings.unionByName(p)
-    return reqs, rankings
+    return reqs, rankings, k * (len(days_24h) + len(days_30d))
 
 
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +71,10 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     (ten per requested day), so the summary lookup first cuts the summaries
     down to the winners' titles.
     """
-    reqs, rankings = _answers(spark, data_dir)
+    reqs, rankings, bound = _answers(spark, data_dir)
     labelled = report.with_labels(rankings)
-    enriched = report.with_summaries(labelled, DataFolder(spark, data_dir).summaries)
+    small = bound <= BROADCAST_ROW_LIMIT
+    enriched = report.with_summaries(labelled, DataFolder(spark, data_dir).summaries, small=small)
     ok = reqs.where(F.col("reason").isNull()).select("request_id", "period", "target_day")
     joined = ok.join(enriched, ["period", "target_day"])
     return joined.select("request_id", "rank", "label", "summary", "total_views", "series")
@@ -79,7 +82,7 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that get no answer, with the reason: 'date', 'period' or 'no data'."""
-    reqs, rankings = _answers(spark, data_dir)
+    reqs, rankings, _ = _answers(spark, data_dir)
     has_data = rankings.select("period", "target_day").distinct().withColumn("_data", F.lit(True))
     checked = reqs.join(has_data, ["period", "target_day"], "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("_data").isNull(), F.lit("no data")))

@@ -33,6 +33,14 @@ HOUR_KEY = ("projectcode", "page", "day", "hour")
 _local_root: dict[str, str] = {}
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:  # remote sessions expose no SparkContext
+        return None
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables, checkpoints and results written by the jobs.
 
@@ -41,22 +49,24 @@ def work_root(spark: SparkSession) -> str:
     without that setting gets a fresh temporary folder; a cluster session
     without it is an error, since executors cannot share a local folder.
     """
+    sc = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc is not None and sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors"
         )
-    key = spark.sparkContext.applicationId
+    key = sc.applicationId if sc is not None else "local"
     if key not in _local_root:
         folder = tempfile.mkdtemp(prefix="trendmill-")
-        spark.sparkContext.setCheckpointDir(folder)
+        if sc is not None:
+            sc.setCheckpointDir(folder)
         _local_root[key] = folder
     return _local_root[key]
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trendmill.llm.slices import CLAIMS, answered, claims, dealt, held_elsewhere, ids
+from trendmill.llm.slices import CLAIMS, SLICE_BYTES, answered, claims, dealt, held_elsewhere, ids, ranges_for, repeated, shortened
 from trendmill.llm.textarrays import Words, hashed_words, member
 
 #: Every difference modulo 7 is one of two members of this cover.
@@ -22,10 +22,10 @@ PERIOD, COVER = 7, (0, 1, 3)
 
 
 def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the anchors (32 bits) and the index of their first word."""
+    """Hashes of the anchors and the index of their first word."""
     hashes, at = words.windows(size)
     on = np.isin((at - words.firsts[words.rows[at]]) % PERIOD, COVER)
-    return (hashes[on] >> np.uint64(32)).astype(np.uint32), at[on]
+    return hashes[on], at[on]
 
 
 def _near(at: np.ndarray, anchors: np.ndarray, n_words: int) -> np.ndarray:
@@ -45,7 +45,7 @@ def _firsts(keys: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Each document without the words of windows that start in a document with a smaller id.
 
@@ -58,18 +58,18 @@ def remove_repeated_passages(
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD}")
     size = window - PERIOD + 1
-    rows, count = dealt(docs, id_col, text_col)
-    ranges = count // 2 + 1
+    rows, count = dealt(docs, id_col, text_col, slice_bytes)
+    ranges = ranges_for(count)
 
     def send_anchors(table: pa.Table) -> pa.Table:
         keys, _ = _anchors(hashed_words(table["text"]), size)
-        return claims(table["slice"][0].as_py(), np.unique(keys), ranges)
+        return claims(table["slice"][0].as_py(), np.unique(shortened(keys, ranges)), ranges)
 
     def send_windows(docs: pa.Table, answers: pa.Table) -> pa.Table:
         words = hashed_words(docs["text"])
         keys, anchors = _anchors(words, size)
-        own = np.sort(keys)
-        shared = member(keys, answered(answers, np.uint32)) | member(keys, np.unique(own[1:][own[1:] == own[:-1]]))
+        short = shortened(keys, ranges)
+        shared = member(short, answered(answers)) | member(keys, repeated(keys))
         hashes, at = words.windows(window)
         near = _near(at, anchors[shared], words.hashes.size)
         keys, orders = _firsts(hashes[near], ids(docs)[words.rows[at[near]]])
@@ -80,7 +80,7 @@ def remove_repeated_passages(
         hashes, at = words.windows(window)
         order = own[words.rows[at]]
         keys, least = _firsts(hashes, order)
-        late = member(hashes, answered(answers, np.uint64))
+        late = member(hashes, answered(answers))
         if keys.size:
             late |= order > least[np.searchsorted(keys, hashes)]
         edge = np.zeros(words.hashes.size + 1, np.int64)
@@ -102,8 +102,8 @@ def remove_repeated_passages(
         )
 
     by_slice = rows.groupBy("slice")
-    shared = held_elsewhere(by_slice.applyInArrow(send_anchors, CLAIMS), np.uint32)
-    late = held_elsewhere(by_slice.cogroup(shared.groupBy("slice")).applyInArrow(send_windows, CLAIMS), np.uint64)
+    shared = held_elsewhere(by_slice.applyInArrow(send_anchors, CLAIMS), ranges)
+    late = held_elsewhere(by_slice.cogroup(shared.groupBy("slice")).applyInArrow(send_windows, CLAIMS), ranges)
     return by_slice.cogroup(late.groupBy("slice")).applyInArrow(
         keep, "doc_id long, n_words long, n_removed long, text string"
     )

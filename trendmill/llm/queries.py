@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.llm import bpe, chat, language, neighbours, pages, passages, suffixes
+from trendmill.llm import bpe, chat, contamination, jaccard, language, lines, neighbours, pages, passages, suffixes
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,6 +68,17 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with the best matching passage of each."""
+    return contamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one has."""
+    kept = lines.remove_shared_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all vectors for every fiftieth vector."""
     vectors = _table(spark, data_dir, "embeddings")
@@ -86,3 +97,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).drop("text")
     digests = ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
     return bpe.decode(digests, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return jaccard.group_similar(_table(spark, data_dir, "documents"), size=5, similarity="0.75")

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trendmill.llm.slices import CLAIMS, answered, claims, dealt, held_elsewhere, ids
+from trendmill.llm.slices import CLAIMS, SLICE_BYTES, answered, claims, dealt, held_elsewhere, ids, ranges_for, repeated, shortened
 from trendmill.llm.textarrays import member, mix, powers, sums, utf8
 
 #: Places where a window's anchor can start, so also the windows of a fragment at most.
@@ -170,7 +170,9 @@ def coded(data: np.ndarray, sizes: np.ndarray, lefts: np.ndarray, codes: np.ndar
     return out
 
 
-def remove_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text", slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Each document without the bytes of ``width``-byte strings that also start earlier.
 
     Earlier means in a document with a smaller id, or before in the same one;
@@ -182,8 +184,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc_
     """
     if width < 2 * REACH:
         raise ValueError(f"width must be at least {2 * REACH}")
-    rows, count = dealt(docs, id_col, text_col)
-    ranges = count // 2 + 1
+    rows, count = dealt(docs, id_col, text_col, slice_bytes)
+    ranges = ranges_for(count)
 
     def cut(docs: pa.Table) -> tuple[pa.Table, Fragments, np.ndarray]:
         """A slice in corpus order, its fragments, and which of them are the slice's first with their bytes."""
@@ -195,15 +197,13 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc_
 
     def send_anchors(table: pa.Table) -> pa.Table:
         anchors = Fragments(table["text"], width).anchors
-        return claims(table["slice"][0].as_py(), np.unique((anchors >> np.uint64(32)).astype(np.uint32)), ranges)
+        return claims(table["slice"][0].as_py(), np.unique(shortened(anchors, ranges)), ranges)
 
     def send_fragments(docs: pa.Table, answers: pa.Table) -> pa.Table:
         docs, parts, first = cut(docs)
-        short = (parts.anchors >> np.uint64(32)).astype(np.uint32)
-        own = np.sort(short[first])
-        twice = np.unique(own[1:][own[1:] == own[:-1]])
-        use = np.flatnonzero(first & (member(short, answered(answers, np.uint32)) | member(short, twice)))
-        part = (short[use].astype(np.uint64) * np.uint64(ranges)) >> np.uint64(32)
+        shared = member(shortened(parts.anchors, ranges), answered(answers)) | member(parts.anchors, repeated(parts.anchors[first]))
+        use = np.flatnonzero(first & shared)
+        part = (parts.anchors[use] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
         use = use[np.argsort(part, kind="stable")]
         cuts = np.searchsorted(np.sort(part), np.arange(ranges + 1))
         doc, out = ids(docs), {name.split()[0]: [] for name in FRAGMENTS.split(", ")}
@@ -273,7 +273,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, id_col: str = "doc_
         return pa.table({"doc_id": docs["id"], "n_bytes": pa.array(np.diff(parts.offsets)), **longs, "kept": pa.array(out["kept"], pa.binary())})
 
     by_slice = rows.groupBy("slice")
-    shared = held_elsewhere(by_slice.applyInArrow(send_anchors, CLAIMS), np.uint32)
+    shared = held_elsewhere(by_slice.applyInArrow(send_anchors, CLAIMS), ranges)
     fragments = by_slice.cogroup(shared.groupBy("slice")).applyInArrow(send_fragments, FRAGMENTS)
     masks = fragments.groupBy("range").applyInArrow(sort_fragments, MASKS)
     return by_slice.cogroup(masks.groupBy("slice")).applyInArrow(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trendmill.config import new_work_dir
 from trendmill.llm.slices import CLAIMS, SLICE_BYTES, answered, claims, dealt, held_elsewhere, ranges_for, repeated, shortened
-from trendmill.llm.textarrays import hashed_words, member, mix
+from trendmill.llm.textarrays import hashed_words, member, mix, row_parts
 
 #: Bits of a shingle's hash and of a sketch word's key; texts are handled 2**ROW_BITS at a time.
 HASH_BITS, KEY_BITS, ROW_BITS = 46, 40, 18
@@ -34,7 +34,11 @@ SINGLE_BAND = 5
 #: How often sketch words occur is counted in this many slots.
 SLOT_BITS = 16
 MIN_BITS = 9
-DESCRIBED = "id long, n_shingles long, digest binary, keys array<long>, parity binary, shingles binary"
+#: Texts to compare are found again by a bitmap over this many slots of their ids: 1 MB.
+ID_SLOTS = 1 << 23
+#: Documents of one sketch word that are compared with each other in one array.
+SMALL_GROUP, PAIRS = 48, 1 << 17
+DESCRIBED = "id long, n_shingles long, digest binary, keys array<long>, parity binary"
 
 
 def shingle_sets(column: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,23 +132,48 @@ def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(f"{folder}/{name}")
 
 
-def _word_counts(by_slice, sketcher: Sketcher) -> np.ndarray:
+def _word_counts(rows: DataFrame, sketcher: Sketcher) -> np.ndarray:
     """How many sketch words of all documents fall into each slot; 512 KB whatever the corpus."""
 
-    def count(table: pa.Table) -> pa.Table:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
-        for part in _parts(table):
-            keys = np.concatenate([k for _, k in sketcher.words(*shingle_sets(part["text"], sketcher.size))])
-            total += np.bincount((keys >> np.uint64(KEY_BITS - SLOT_BITS)).astype(np.int64), minlength=total.size)
-        rows = np.split(total.astype(np.uint32), 16)
-        return pa.table({"part": pa.array(range(16), pa.int64()), "counts": pa.array([r.tobytes() for r in rows], pa.binary())})
+        for batch in row_parts(batches, "text"):
+            for part in _parts(pa.Table.from_batches([batch])):
+                keys = np.concatenate([k for _, k in sketcher.words(*shingle_sets(part["text"], sketcher.size))])
+                total += np.bincount((keys >> np.uint64(KEY_BITS - SLOT_BITS)).astype(np.int64), minlength=total.size)
+        parts = [r.tobytes() for r in np.split(total, 16)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int64()), pa.array(parts, pa.binary())], ["part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), np.uint32).astype(np.int64) for x in table["counts"])
+        total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["counts"])
         return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    rows = by_slice.applyInArrow(count, "part long, counts binary").groupBy("part").applyInArrow(add, "part long, counts binary").collect()
-    return np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], np.int64) for r in sorted(rows))]) if rows else np.zeros(1 << SLOT_BITS, np.int64)
+    kind = "part long, counts binary"
+    found = rows.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect()
+    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(found)]) if found else np.zeros(1 << SLOT_BITS, np.int64)
+
+
+def _sets(rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """Shingle sets of the documents in pairs, read from their texts."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS)) + 1
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).withColumn("slot", slot)
+    maps = ids.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    wanted = np.zeros(ID_SLOTS // 8, np.uint8)
+    for row in maps:
+        begin = (row["bucket"] - 1) * len(row["bits"])
+        wanted[begin : begin + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(wanted)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_parts(batches, "text"):
+            place = batch.column("slot").to_numpy() - 1
+            found = batch.filter(pa.array((shared.value[place >> 3] >> (place & 7)) & 1 == 1))
+            for part in _parts(pa.Table.from_batches([found])):
+                shingles, bounds = shingle_sets(part["text"], size)
+                sets = [shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+                yield pa.RecordBatch.from_arrays([part["id"].combine_chunks(), pa.array(sets[: part.num_rows], pa.binary())], ["id", "shingles"])
+
+    return rows.where("id is not null").select("id", "text", slot.alias("slot")).mapInArrow(read, "id long, shingles binary").dropDuplicates(["id"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -163,60 +192,97 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
     return pairs.join(one, "a").join(two, "b").select("a", "b", "first", "second").mapInArrow(compare, "a long, b long")
 
 
+class Candidates:
+    """Documents that share sketch words, with what is needed to rule out pairs."""
+
+    def __init__(self, table: pa.Table, similarity: Fraction):
+        self.key, self.id, self.root, self.size = (table[n].to_numpy() for n in ("key", "id", "root", "n_shingles"))
+        self.parity = table["parity"].to_pylist()
+        self.up, self.low = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
+        lengths = np.array([len(x) for x in self.parity])
+        self.short = np.zeros((lengths.size, (1 << MIN_BITS) // 8), np.uint8)
+        for n in np.unique(lengths):
+            own = np.flatnonzero(lengths == n)
+            bits = np.frombuffer(b"".join([self.parity[k] for k in own]), np.uint8).reshape(-1, n)
+            self.short[own] = fold(bits, self.short.shape[1])
+        self.words = self.short.view(np.uint64)
+
+    def possible(self, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of pairs of rows, those in different groups whose parity bits differ little enough, and by how much."""
+        apart = np.bitwise_count(self.words[one] ^ self.words[two]).sum(axis=1, dtype=np.int64)
+        use = (apart * self.low <= (self.size[one] + self.size[two]) * self.up) & (self.root[one] != self.root[two])
+        one, two, apart = one[use], two[use], apart[use]
+        for k in range(one.size):  # large sets have more bits
+            x, y = self.parity[one[k]], self.parity[two[k]]
+            size = min(len(x), len(y))
+            if size > self.short.shape[1]:
+                x, y = (fold(np.frombuffer(v, np.uint8), size) for v in (x, y))
+                apart[k] = int(np.bitwise_count(x ^ y).sum())
+        use = apart * self.low <= (self.size[one] + self.size[two]) * self.up
+        return one[use], two[use], apart[use]
+
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """All possible pairs among the documents of each sketch word."""
+        starts = np.flatnonzero(np.append(True, self.key[1:] != self.key[:-1])[: self.key.size])
+        sizes = np.diff(np.append(starts, self.key.size))
+        for n in np.unique(sizes[(sizes > 1) & (sizes <= SMALL_GROUP)]):
+            rows = starts[sizes == n]
+            i, j = np.triu_indices(n, 1)
+            for begin in range(0, rows.size, max(1, PAIRS // i.size)):
+                part = rows[begin : begin + max(1, PAIRS // i.size), None]
+                yield self.possible((part + i).ravel(), (part + j).ravel())
+        for start, n in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP], strict=True):
+            for k in range(start, start + n - 1):
+                rest = np.arange(k + 1, start + n)
+                rest = rest[self.root[rest] != self.root[k]]
+                if rest.size:
+                    yield self.possible(np.full(rest.size, k), rest)
+
+
 def _crossing(shared: DataFrame, similarity: Fraction, every: bool) -> DataFrame:
     """Pairs of different groups among the documents of each sketch word that their parity bits don't rule out.
 
-    Unless ``every``, only the closest pair of each document and other group.
+    Unless ``every``, only the closest pair of a document and another group; for the rest there is
+    one row with ``b`` null and the document and the group's root in ``a`` and ``root``.
     """
-    up, low = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
-
-    def group_pairs(rows: list[tuple]) -> set[tuple[int, int]]:
-        ids, groups, sizes = (np.array([r[k] for r in rows]) for k in (1, 2, 3))
-        found: dict[tuple[int, int], tuple[int, int, int]] = {}
-        pairs: set[tuple[int, int]] = set()
-        lengths = np.array([len(r[4]) for r in rows])
-        by_length = {int(n): np.flatnonzero(lengths == n) for n in np.unique(lengths)}
-        bits = {n: np.frombuffer(b"".join(rows[k][4] for k in own), np.uint8).reshape(-1, n) for n, own in by_length.items()}
-        for k, row in enumerate(rows):
-            mine = np.frombuffer(row[4], np.uint8)
-            for n, own in by_length.items():
-                near = np.flatnonzero((own > k) & (groups[own] != row[2]))
-                if near.size:
-                    size = min(n, mine.size)
-                    apart = np.bitwise_count(fold(bits[n][near], size) ^ fold(mine, size)).sum(axis=1, dtype=np.int64)
-                    fits = apart * low <= (sizes[own[near]] + row[3]) * up
-                    for other, distance in zip(own[near[fits]].tolist(), apart[fits].tolist(), strict=True):
-                        pair = (int(min(ids[other], row[1])), int(max(ids[other], row[1])))
-                        if every:
-                            pairs.add(pair)
-                        else:
-                            key = (row[1], int(groups[other]))
-                            found[key] = min(found.get(key, (distance + 1, 0, 0)), (distance, *pair))
-        return pairs | {(a, b) for _, a, b in found.values()}
+
+    def pairs_of(table: pa.Table) -> tuple[set[tuple], set[tuple]]:
+        rows = Candidates(table, similarity)
+        closest: dict[tuple[int, int], tuple[int, int, int]] = {}
+        pairs: set[tuple] = set()
+        left: set[tuple] = set()
+        for one, two, apart in rows.pairs():
+            columns = (rows.id[one], rows.id[two], rows.root[two], apart)
+            for a, b, root, distance in zip(*(c.tolist() for c in columns), strict=True):
+                pair = (min(a, b), max(a, b))
+                if every:
+                    pairs.add((*pair, None))
+                    continue
+                best = closest.setdefault((a, root), (distance, *pair))
+                if best[1:] != pair:
+                    left.add((a, None, root))
+                    closest[a, root] = min(best, (distance, *pair))
+        return pairs | {(a, b, None) for _, a, b in closest.values()}, left
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        pairs: set[tuple[int, int]] = set()
+        held: pa.Table | None = None
 
-        def out() -> pa.RecordBatch:
-            done = pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
-            pairs.clear()
-            return done
+        def found(table: pa.Table) -> pa.RecordBatch:
+            rows = list(set().union(*pairs_of(table))) if table.num_rows else []
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(3)], ["a", "b", "root"])
 
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and held[0][0] != row[0]:
-                    pairs |= group_pairs(held)
-                    held = []
-                held.append(row)
-            if len(pairs) > 100_000:
-                yield out()
+            held = pa.concat_tables([held, pa.Table.from_batches([batch])]) if held else pa.Table.from_batches([batch])
+            keys = held["key"].to_numpy()
+            last = int(np.searchsorted(keys, keys[-1])) if keys.size else 0  # the last word may go on in the next batch
+            if last:
+                yield found(held.slice(0, last))
+                held = held.slice(last)
         if held:
-            pairs |= group_pairs(held)
-        yield out()
+            yield found(held)
 
     rows = shared.select("key", "id", "root", "n_shingles", "parity").repartition("key").sortWithinPartitions("key", "id")
-    return rows.mapInArrow(search, "a long, b long").distinct()
+    return rows.mapInArrow(search, "a long, b long, root long").distinct()
 
 
 def _joined(roots: DataFrame | None, links: DataFrame, folder: str, name: str) -> DataFrame:
@@ -270,7 +336,7 @@ def group_similar(
     rows, slices = dealt(docs, id_col, text_col, slice_bytes)
     ranges, sketcher = ranges_for(slices), Sketcher(size, share)
     by_slice = rows.groupBy("slice")
-    counts = docs.sparkSession.sparkContext.broadcast(_word_counts(by_slice, sketcher))
+    counts = docs.sparkSession.sparkContext.broadcast(_word_counts(rows, sketcher))
     up = np.uint64(64 - KEY_BITS)
 
     def send_keys(table: pa.Table) -> pa.Table:
@@ -281,7 +347,7 @@ def group_similar(
         found = answered(answers)
         parts = [(part, *sketcher.rarest(part["text"], counts.value)) for part in _parts(table)]
         own = repeated(np.concatenate([p[4] for p in parts]))
-        out: dict[str, list] = {"n_shingles": [], "digest": [], "keys": [], "parity": [], "shingles": []}
+        out: dict[str, list] = {"n_shingles": [], "digest": [], "keys": [], "parity": []}
         for part, shingles, bounds, texts, keys in parts:
             use = member(shortened(keys << up, ranges), found) | member(keys, own)
             texts, keys = texts[use], keys[use].astype(np.int64)
@@ -295,7 +361,6 @@ def group_similar(
                 out["digest"].append(np.array(sums, np.uint64).tobytes() if mine.size else None)
                 out["keys"].append(words)
                 out["parity"].append(parity(mine) if words.size else None)
-                out["shingles"].append(mine.tobytes() if words.size else None)
         types = {"n_shingles": pa.int64(), "keys": pa.list_(pa.int64())}
         return pa.table({"id": table["id"], **{n: pa.array(v, types.get(n, pa.binary())) for n, v in out.items()}})
 
@@ -309,24 +374,34 @@ def group_similar(
     words = _stored(sets.select("id", F.explode(F.array_distinct("keys")).alias("key")), folder, "words")
     leads = words.groupBy("key").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
     partners = words.join(leads, "key").where("id != lead").groupBy("id", "lead").count()
-    best = partners.groupBy("id").agg(F.max_by("lead", F.struct("count", -F.col("lead"))).alias("a")).select("a", F.col("id").alias("b"))
-    roots = _joined(None, _stored(_verified(best, sets, share), folder, "links-0"), folder, "groups-0")
+    best = partners.groupBy("id").agg(F.max_by("lead", F.struct("count", -F.col("lead"))).alias("lead"))
+    bits = sets.select("id", "n_shingles", "parity")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        return _stored(_verified(pairs, _sets(rows, pairs, size), share), folder, name)
 
-    # words that still join different groups; those of the same documents say the same
+    # each document and its best partner, as far as their parity bits allow
+    best = best.select("id", F.explode(F.array(F.struct(F.col("id").alias("doc")), F.struct(F.col("lead").alias("doc")))).alias("one"), "lead")
+    best = best.select(F.col("id").alias("key"), F.col("one.doc").alias("id")).join(bits, "id").withColumn("root", F.col("id"))
+    pairs = _stored(_crossing(best, share, True).select("a", "b"), folder, "pairs-0")
+    roots = _joined(None, linked(pairs, "links-0"), folder, "groups-0")
+
+    # sketch words that join different groups; of those with the same documents one is enough
     number, every = 1, False
     while True:
         placed = words.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"), F.count("*").alias("n"))
+        members = F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members")
+        mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), members, F.count("*").alias("n"))
         mixed = mixed.where("low != high").groupBy("members", "n").agg(F.min("key").alias("key")).select("key")
-        crossing = _crossing(placed.join(mixed, "key").join(sets.select("id", "n_shingles", "parity"), "id"), share, every)
-        links = _stored(_verified(crossing, sets, share), folder, f"links-{number}")
-        if links.isEmpty():
-            if every:
-                break
-            every = True
-        else:
-            roots, every = _joined(roots, links, folder, f"groups-{number}"), False
-        number += 1
+        crossing = _stored(_crossing(placed.join(mixed, "key").join(bits, "id"), share, every), folder, f"pairs-{number}")
+        links = linked(crossing.where("b is not null").select("a", "b"), f"links-{number}")
+        roots = _joined(roots, links, folder, f"groups-{number}")
+        # pairs that were left out matter only if their groups are still apart
+        tops = [roots.select(F.col("id").alias(c), F.col("root").alias(f"{c}_top")) for c in ("a", "root")]
+        left = crossing.where("b is null").join(tops[0], "a", "left").join(tops[1], "root", "left")
+        if left.where(F.coalesce("a_top", "a") != F.coalesce("root_top", "root")).isEmpty():
+            break
+        number, every = number + 1, True
 
     groups = firsts.join(roots.select(F.col("id").alias("first"), "root"), "first", "left").select("digest", F.coalesce("root", "first").alias("component"))
     return found.select("id", "n_shingles", "digest").join(groups, "digest", "left").select(

@@ -63,6 +63,13 @@ def pieces(offsets: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[tuple[int,
         row = end
 
 
+def row_parts(batches: Iterator[pa.RecordBatch], text: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of batches again, in parts whose texts hold about ``limit`` bytes together."""
+    for batch in batches:
+        for begin, end in pieces(utf8(batch.column(text))[1], limit):
+            yield batch.slice(begin, end - begin)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that all their bits depend on all bits of the input."""
     x = x ^ (x >> np.uint64(30))

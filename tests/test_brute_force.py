@@ -12,6 +12,7 @@ from urllib.parse import unquote
 import duckdb
 import pytest
 
+from trendmill.operators import patterns
 from trendmill.plans import explore, ingest, report, trends
 
 FOLDERS = ["sf0.001", "odd"]
@@ -156,27 +157,33 @@ def test_approx_view_quantiles(spark, data_root, name):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-@pytest.mark.parametrize("name", FOLDERS)
-def test_views_forecast_and_anomalies(spark, data_root, name):
-    path = folder(data_root, name)
-    fc = explore.views_forecast(spark, path).collect()
-    assert fc and all(r.forecast >= 0 and r.days_used >= 1 for r in fc)
-    an = explore.anomaly_hours(spark, path)
-    keys = keys_max(table(path, "pageviews"))
-    assert an.count() == len(keys)
-    for r in an.where("z_score is not null").limit(50).collect():
-        assert math.isfinite(r.z_score)
+def made(spark, rows):
+    return spark.createDataFrame(rows, "projectcode string, page string, views bigint, day int, hour int")
 
 
-def test_series_clusters_cover_eligible_pages(spark, data_root):
-    path = folder(data_root, "sf0.001")
-    days = defaultdict(set)
-    for p, page, views, day, hour in table(path, "pageviews"):
-        days[(p, page)].add(day)
-    eligible = {k for k, v in days.items() if len(v) >= 5}
-    got = explore.series_clusters(spark, path).collect()
-    assert {(r.projectcode, r.page) for r in got} == eligible
-    assert all(0 <= r.cluster < 6 for r in got)
+def test_forecast_continues_a_straight_line_and_covers_every_page(spark):
+    rows = [("en", "line", 10 + 5 * d, d, 3) for d in range(30)] + [("en", "old", 7, 2, 0)]
+    got = {r.page: r for r in patterns.views_forecast(made(spark, rows)).collect()}
+    assert got["line"].forecast == pytest.approx(160) and got["line"].day == 30
+    assert got["old"].forecast == pytest.approx(7) and got["old"].days_used == 1
+
+
+def test_a_spike_scores_highest_and_every_hour_has_a_score(spark):
+    rows = [("en", "a", 50 + d % 3, d, h) for d in range(4) for h in (1, 2)] + [("en", "a", 500, 4, 1), ("en", "one", 9, 0, 0)]
+    got = patterns.anomaly_hours(made(spark, rows)).collect()
+    assert len(got) == len(rows) and all(r.z_score is not None for r in got)
+    top = max(got, key=lambda r: r.z_score)
+    assert (top.views, top.day) == (500, 4) and top.z_score > 10
+
+
+def test_clusters_tell_shapes_apart_and_cover_every_page(spark):
+    rows = [("en", f"up{k}", (k + 1) * (d + 1), d, 0) for k in range(5) for d in range(6)]
+    rows += [("en", f"down{k}", (k + 1) * (6 - d), d, 0) for k in range(5) for d in range(6)]
+    got = {r.page: r for r in patterns.series_clusters(made(spark, rows), k=2).collect()}
+    assert len(got) == 10
+    assert len({got[f"up{k}"].cluster for k in range(5)}) == 1 and got["up0"].cluster != got["down0"].cluster
+    assert got["up0"].typical == pytest.approx([(d + 1) / 6 for d in range(6)])
+    assert patterns.series_clusters(made(spark, rows).limit(0)).count() == 0
 
 
 def test_ingest_incremental_resumes(spark, data_root, tmp_dir):

@@ -88,22 +88,28 @@ def file_day_hour(name: Column | str, epoch: str = DEFAULTS.epoch) -> tuple[Colu
     return day_index(date, epoch), F.when(hour <= 23, hour)
 
 
+def _timestamp(ymd: Column, hms: Column) -> Column:
+    """``YYYYMMDD`` and ``HHMMSS`` as a timestamp without zone; NULL if there is no such time."""
+    parts = [F.substring(ymd, 1, 4), F.substring(ymd, 5, 2), F.substring(ymd, 7, 2)]
+    parts += [F.substring(hms, 1, 2), F.substring(hms, 3, 2), F.substring(hms, 5, 2)]
+    year, month, day, hour, minute, second = (F.try_to_number(p, F.lit("9999")).cast("int") for p in parts)
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
+
+
 def file_hour_timestamp(name: Column | str) -> Column:
     """``YYYY-MM-DD HH:00:00`` of a name; NULL if the date or hour does not exist."""
     hit = F.regexp_extract(_col(name), DUMP_HOUR_PATTERN, 0)
     stamp = F.regexp_extract(_col(name), DUMP_HOUR_PATTERN, 1)
     hh = F.regexp_extract(_col(name), DUMP_HOUR_PATTERN, 2)
-    return F.when(hit != "", F.try_to_timestamp(F.concat(stamp, hh), F.lit("yyyyMMddHH")).cast("timestamp_ntz"))
+    return F.when((hit != "") & (hh <= "23"), _timestamp(stamp, F.concat(hh, F.lit("0000"))))
 
 
 def file_exact_timestamp(name: Column | str) -> Column:
     """Full timestamp of a name with seconds; NULL if any part does not exist."""
     stamp = F.regexp_extract(_col(name), DUMP_SECONDS_PATTERN, 1)
     hms = F.regexp_extract(_col(name), DUMP_SECONDS_PATTERN, 2)
-    return F.when(
-        stamp != "",
-        F.try_to_timestamp(F.concat(stamp, hms), F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz"),
-    )
+    real = (F.substring(hms, 1, 2) <= "23") & (F.substring(hms, 5, 2) <= "59")
+    return F.when((stamp != "") & real, _timestamp(stamp, hms))
 
 
 def hour_timestamp(day: Column | str, hour: Column | str, epoch: str = DEFAULTS.epoch) -> Column:

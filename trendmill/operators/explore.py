@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from trendmill.config import PAGE_KEY
 from trendmill.functions import dates
-from trendmill.operators.joins import bounded_broadcast
 from trendmill.operators.pageday import HOURS, daily_views, distinct_keys, hour_matrix
 from trendmill.sources.store import FACT_COLUMNS
 
@@ -42,14 +41,13 @@ def filter_period(pageviews: DataFrame, a: str, b: str) -> DataFrame:
 def watched(pageviews: DataFrame, watch: DataFrame) -> DataFrame:
     """Stored rows whose title is on the watch list, tied to the row's project or to any.
 
-    A semi join emits each stored row once however many watch rows match; the
-    list is broadcast after a size check.
+    A semi join emits each stored row once however many watch rows match.
     """
     w = watch.select(F.col("page").alias("_wpage"), F.col("projectcode").alias("_wproject"))
     cond = (F.col("page") == F.col("_wpage")) & (
         F.col("_wproject").isNull() | (F.col("_wproject") == F.col("projectcode"))
     )
-    return pageviews.join(bounded_broadcast(w), cond, "left_semi")
+    return pageviews.join(w, cond, "left_semi")
 
 
 def count_by_time(pageviews: DataFrame) -> DataFrame:

@@ -21,29 +21,26 @@ def main_site(projectcode: str = "projectcode") -> F.Column:
     return ~F.col(projectcode).contains(".")
 
 
-def source_lines(lines: DataFrame, overrides: DataFrame, small: bool | None = None) -> DataFrame:
-    """The lines a load reads: those of replaced files come from the replacement path only.
-
-    ``small`` passes an earlier size check of ``overrides`` for broadcasting.
-    """
-    return dumps.skip_overridden(lines, overrides, small)
+def source_lines(lines: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The lines a load reads: those of replaced files come from the replacement path only."""
+    return dumps.skip_overridden(lines, overrides)
 
 
 def clean_batches(
-    lines: DataFrame, overrides: DataFrame, threshold: int = DEFAULTS.threshold, small: bool | None = None
+    lines: DataFrame, overrides: DataFrame, threshold: int = DEFAULTS.threshold
 ) -> DataFrame:
     """Cleaned rows of every line, stamped with its file's day and hour; repeats kept."""
-    parsed = dumps.read_dumps(source_lines(lines, overrides, small))
+    parsed = dumps.read_dumps(source_lines(lines, overrides))
     stamped = dumps.stamp_file_time(parsed)
     kept = stamped.where((F.col("views") > threshold) & main_site())
     return kept.select(*FACT_COLUMNS)
 
 
 def ingest_rows(
-    lines: DataFrame, overrides: DataFrame, threshold: int = DEFAULTS.threshold, small: bool | None = None
+    lines: DataFrame, overrides: DataFrame, threshold: int = DEFAULTS.threshold
 ) -> DataFrame:
     """Cleaned fact rows, one per key with the largest views."""
-    return collapse_keys(clean_batches(lines, overrides, threshold, small))
+    return collapse_keys(clean_batches(lines, overrides, threshold))
 
 
 def rejects(lines: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.functions import dates, titles
-from trendmill.operators.joins import bounded_broadcast
 
 
 def decode_titles(pageviews: DataFrame) -> DataFrame:
@@ -37,25 +36,23 @@ def first_sentences(summaries: DataFrame) -> DataFrame:
 
 
 def summary_lookup(
-    summaries: DataFrame, wanted_titles: DataFrame, lang: str = "en", small: bool | None = None
+    summaries: DataFrame, wanted_titles: DataFrame, lang: str = "en"
 ) -> DataFrame:
     """``title, summary`` for the wanted titles that have a summary in ``lang``.
 
     Several rows for one title resolve to the least text in code-point order.
-    The summaries are first cut down to the wanted titles by a semi join with
-    the title list, broadcast when small: ``small`` states a bound the caller
-    knows (for example k winners per ranking), otherwise the list is counted.
+    The summaries are first cut down to the wanted titles by a semi join.
     """
     cand = summaries.where((F.col("lang") == lang) & F.col("text").isNotNull())
     titles_wanted = wanted_titles.select("title").distinct()
-    cand = cand.join(bounded_broadcast(titles_wanted, checked=small), "title", "left_semi")
+    cand = cand.join(titles_wanted, "title", "left_semi")
     best = cand.groupBy("title").agg(F.min("text").alias("text"))
     return best.select("title", titles.first_sentences("text").alias("summary"))
 
 
-def with_summaries(labelled: DataFrame, summaries: DataFrame, lang: str = "en", small: bool | None = None) -> DataFrame:
+def with_summaries(labelled: DataFrame, summaries: DataFrame, lang: str = "en") -> DataFrame:
     """Add each row's summary, or the placeholder when its title has none."""
-    found = summary_lookup(summaries, labelled, lang, small)
+    found = summary_lookup(summaries, labelled, lang)
     out = labelled.join(found, "title", "left")
     return out.withColumn("summary", F.coalesce("summary", F.lit(titles.NO_SUMMARY)))
 

@@ -5,32 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.operators.joins import bounded_broadcast
 from trendmill.operators.pageday import daily_views, distinct_keys
 
-# Groups whose estimate falls below this are recounted exactly; well above the
-# 100 distinct values that must be exact, given a 1% relative error target.
-EXACT_BELOW = 200
+def approx_distinct_pages(pageviews: DataFrame, log_entries: int = 16) -> DataFrame:
+    """Distinct pages per project and day, estimated with a theta sketch.
 
-
-def approx_distinct_pages(pageviews: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct pages per project and day, estimated with HyperLogLog++.
-
-    Small groups are recounted exactly: a second scan keeps only the rows of
-    groups whose estimate is below ``exact_below`` (a semi join on a list
-    bounded by projects times days), so exact counting only touches small
-    groups and large ones keep the sketch's bounded memory.
+    The sketch keeps up to ``2**log_entries`` hashes, so smaller groups are
+    exact and larger ones have a relative error of about 0.4%.
     """
-    est = pageviews.groupBy("projectcode", "day").agg(F.approx_count_distinct("page", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select("projectcode", "day")
-    exact = (
-        pageviews.join(bounded_broadcast(small), ["projectcode", "day"], "left_semi")
-        .groupBy("projectcode", "day")
-        .agg(F.count_distinct("page").alias("exact"))
-    )
-    return est.join(exact, ["projectcode", "day"], "left").select(
-        "projectcode", "day", F.coalesce("exact", "estimate").alias("pages")
-    )
+    sketch = F.theta_sketch_agg("page", log_entries)
+    return pageviews.groupBy("projectcode", "day").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("pages"))
 
 
 def approx_view_quantiles(pageviews: DataFrame, accuracy: int = 10_000) -> DataFrame:

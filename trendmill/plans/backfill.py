@@ -61,14 +61,15 @@ def backfill_30d(
     pageviews = _pageviews(spark, data_dir)
     root = out_dir or f"{new_work_dir(spark, 'backfill')}/{window}d"
     last = pageviews.agg(F.max("day")).first()[0]
-    if last is not None and last + 1 >= window:
-        done = [] if refresh else results.stored_days(spark, root)
-        ranking = trends.rank_windows(pageviews, window, last + 1, window, k, skip=done)
+    targets = range(window, last + 2 if last is not None else window)
+    done = set() if refresh else set(results.stored_days(spark, root))
+    todo = [d for d in targets if d not in done]
+    if todo:  # only the pending days' windows are read
+        ranking = trends.rank_windows(pageviews, todo[0], todo[-1], window, k, skip=sorted(set(range(todo[0], todo[-1])) - set(todo)))
         results.write_results(ranking, root, window, WINDOW_PREFIX)
-    try:
-        stored = results.read_results(spark, root, window, WINDOW_PREFIX)
-    except Exception:  # nothing could be ranked, so nothing was written
+    elif not done:
         return spark.createDataFrame([], "target_day int, rank int, projectcode string, page string, total_views bigint, score double, series array<bigint>")
+    stored = results.read_results(spark, root, window, WINDOW_PREFIX)
     return results.gather_series(stored, window, WINDOW_PREFIX).select("target_day", *trends.RESULT_COLUMNS)
 
 
@@ -89,11 +90,11 @@ def read_trend_csv(spark: SparkSession, data_dir: str, day: int = 78, out_dir: s
     return stored.where(F.col("target_day") == day).select(*cols)
 
 
-def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Day-over-day movement of pages in the daily one-day top ten."""
-    return trends.rank_changes(backfill_24h(spark, data_dir))
+    return trends.rank_changes(backfill_24h(spark, data_dir, out_dir))
 
 
-def trend_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_persistence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How long pages stay in the daily one-day top ten."""
-    return trends.trend_persistence(backfill_24h(spark, data_dir))
+    return trends.trend_persistence(backfill_24h(spark, data_dir, out_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 from trendmill.config import DEFAULTS, new_work_dir
 from trendmill.functions import dates
 from trendmill.operators import audit, loading
-from trendmill.operators.joins import fits_broadcast
 from trendmill.sources import dumps, files
 from trendmill.sources.store import FactTable, collapse_keys
-from trendmill.sources.tables import DataFolder, conform
+from trendmill.sources.tables import DataFolder, conform, found_files
 
 
 def read_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +51,21 @@ def bytes_per_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_rejects(lines: DataFrame, overrides: DataFrame, rejects_dir: str) -> None:
     """Store the lines that do not parse, per file name.
 
-    Each file's rejects replace its earlier ones, so reloading a file never
-    duplicates them.
+    Each file's rejects replace its earlier ones, also when it has none any more.
     """
-    bad = loading.rejects(lines, overrides).withColumn("file_name", dates.file_name("path"))
-    (
-        bad.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(rejects_dir)
-    )
+    spark = lines.sparkSession
+    named = lambda rows: rows.withColumn("file_name", dates.file_name("path"))
+    bad = named(loading.rejects(lines, overrides))
+    stale = []
+    if found_files(spark.read.parquet, rejects_dir):
+        # only files that had rejects before and have none now come to the driver
+        old = spark.read.parquet(rejects_dir).select(F.col("file_name").cast("string")).distinct()
+        read = named(loading.source_lines(lines, overrides).select("path").distinct()).select("file_name")
+        stale = old.join(read, "file_name", "left_semi").join(bad.select("file_name"), "file_name", "left_anti").collect()
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(rejects_dir)
+    for row in stale:
+        nothing = bad.drop("file_name").limit(0)
+        nothing.write.mode("overwrite").parquet(f"{rejects_dir}/file_name={quote(row.file_name, safe=' ()+,;@&$!~')}")
 
 
 def load_lines(
@@ -70,17 +75,15 @@ def load_lines(
     table_dir: str,
     rejects_dir: str | None,
     threshold: int = DEFAULTS.threshold,
-    days: list[int] | None = None,
 ) -> list[int]:
-    """Merge cleaned rows of ``lines`` into the table at ``table_dir``; keep rejects.
+    """Replace the hours that the files of ``lines`` cover in the table at ``table_dir``; keep rejects.
 
-    ``days`` may list the days the lines cover when the caller knows them from
-    file names.  Returns the days written.
+    Other hours stay.  Returns the days of those hours.
     """
     if rejects_dir is not None:
         write_rejects(lines, overrides, rejects_dir)
     rows = loading.ingest_rows(lines, overrides, threshold)
-    return FactTable(spark, table_dir).merge(rows, days=days)
+    return FactTable(spark, table_dir).replace_hours(rows, loading.file_days(lines, overrides))
 
 
 def ingest(spark: SparkSession, data_dir: str, table_dir: str | None = None, rejects_dir: str | None = None) -> DataFrame:
@@ -166,20 +169,24 @@ def ingest_incremental(
     def log() -> DataFrame:
         return conform(spark.read.parquet(log_dir), "loaded_files")
 
-    overrides = t.file_overrides.cache()
-    small = fits_broadcast(overrides)
-    pending = files.pending_files(t.dump_files, overrides, log())
-    todo = pending.orderBy("day", "hour", "file_name").collect()
+    pending = files.pending_files(t.dump_files, t.file_overrides, log())
+    todo = pending.select("file_name", "day", "hour").orderBy("day", "hour", "file_name").collect()
     if not todo:
         return table.read()
-    write_rejects(t.dump_lines.where(F.col("path").isin([r.source_path for r in todo])), overrides, rejects_dir)
+    # a pending file's lines stand under its replacement's path, or under every path listed for it
+    sources = files.override_sources(t.dump_files, t.file_overrides).join(pending.select("file_name"), "file_name", "left_semi")
+    lines = t.dump_lines.join(sources.select(F.col("source_path").alias("path")).distinct(), "path", "left_semi")
+    write_rejects(lines, t.file_overrides, rejects_dir)
+    # all rows are made together, so a key in several files keeps its largest views whatever the batches
+    fresh = FactTable(spark, f"{work}/fresh")
+    fresh.replace(loading.ingest_rows(lines, t.file_overrides))
     next_batch = (log().agg(F.max("batch_id")).first()[0] or 0) + 1
     for start in range(0, len(todo), batch_files):
         batch = todo[start : start + batch_files]
-        paths = [r.source_path for r in batch]
-        lines = t.dump_lines.where(F.col("path").isin(paths))
+        hours = spark.createDataFrame(sorted({(r.day, r.hour) for r in batch}), "day int, hour int")
         days = sorted({r.day for r in batch})
-        table.merge(loading.ingest_rows(lines, overrides, small=small), days=days)
+        rows = fresh.read().where(F.col("day").isin(days)).join(hours, ["day", "hour"], "left_semi")
+        table.merge(rows, days=days)
         stamp = datetime.now().replace(microsecond=0)
         entries = spark.createDataFrame(
             [(r.file_name, next_batch, stamp) for r in batch],
@@ -187,7 +194,6 @@ def ingest_incremental(
         )
         entries.write.mode("append").parquet(log_dir)
         next_batch += 1
-    overrides.unpersist()
     return table.read()
 
 

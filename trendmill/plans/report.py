@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.config import DEFAULTS
+from trendmill.config import DEFAULTS, new_work_dir
 from trendmill.operators import report, trends
-from trendmill.operators.joins import BROADCAST_ROW_LIMIT
 from trendmill.plans.backfill import backfill_24h
 from trendmill.sources.tables import DataFolder
 
@@ -38,60 +37,55 @@ def request_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.request_windows(DataFolder(spark, data_dir).report_requests)
 
 
-def _answers(spark: SparkSession, data_dir: str, k: int = DEFAULTS.top_k) -> tuple[DataFrame, DataFrame, int]:
-    """Valid requests, the rankings they ask for (only those target days) and
-    the most rows those rankings can have (``k`` per requested ranking)."""
+def _answerable(spark: SparkSession, data_dir: str, window: int = DEFAULTS.window_days) -> tuple[DataFrame, list[int], list[int]]:
+    """Requests with the reason why one gets no answer, and the days asked for by period that have data.
+
+    A day has data for period 0 if it is loaded, for period 1 if any day of its
+    window is; both lists are bounded by the loaded days.
+    """
     t = DataFolder(spark, data_dir)
-    reqs = report.valid_requests(t.report_requests)
-    ok = reqs.where(F.col("reason").isNull())
-    wanted = ok.select("period", "target_day").distinct().collect()
-    days_24h = sorted({r.target_day for r in wanted if r.period == 0})
-    days_30d = sorted({r.target_day for r in wanted if r.period == 1})
-    pv = t.pageviews
-    parts = []
-    if days_24h:
-        parts.append(trends.rank_days(pv, k, days=days_24h).withColumn("period", F.lit(0)))
-    if days_30d:
-        lo, hi = min(days_30d), max(days_30d)
-        skip = [d for d in range(lo, hi + 1) if d not in set(days_30d)]
-        parts.append(trends.rank_windows(pv, lo, hi, DEFAULTS.window_days, k, skip=skip).withColumn("period", F.lit(1)))
-    if not parts:
-        empty = "target_day int, rank int, projectcode string, page string, total_views bigint, score double, series array<bigint>, period int"
-        return reqs, spark.createDataFrame([], empty), 0
-    rankings = parts[0]
-    for p in parts[1:]:
-        rankings = rankings.unionByName(p)
-    return reqs, rankings, k * (len(days_24h) + len(days_30d))
-
-
-def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    loaded = [r.day for r in t.pageviews.select("day").distinct().collect()]
+    with_data = {(0, d) for d in loaded} | {(1, d + k) for d in loaded for k in range(1, window + 1)}
+    days = spark.createDataFrame(sorted(with_data), "period int, target_day int").withColumn("_data", F.lit(True))
+    checked = report.valid_requests(t.report_requests).join(days, ["period", "target_day"], "left")
+    reason = F.coalesce(F.col("reason"), F.when(F.col("_data").isNull(), F.lit("no data")))
+    requests = checked.select("request_id", "period", "target_day", reason.alias("reason"))
+    asked = requests.where(F.col("reason").isNull()).select("period", "target_day").distinct().collect()
+    short, long = (sorted(r.target_day for r in asked if r.period == p) for p in (0, 1))
+    return requests, short, long
+
+
+def trend_report(spark: SparkSession, data_dir: str, k: int = DEFAULTS.top_k) -> DataFrame:
     """Ranked winners for each valid report request, with label, summary and series.
 
-    Only the target days that requests ask for are ranked.  Winners are few
-    (ten per requested day), so the summary lookup first cuts the summaries
-    down to the winners' titles.
+    Only target days that requests ask for and that have data are ranked.  The
+    rankings are stored once, then read for the summaries' titles and for the answers.
     """
-    reqs, rankings, bound = _answers(spark, data_dir)
-    labelled = report.with_labels(rankings)
-    small = bound <= BROADCAST_ROW_LIMIT
-    enriched = report.with_summaries(labelled, DataFolder(spark, data_dir).summaries, small=small)
-    ok = reqs.where(F.col("reason").isNull()).select("request_id", "period", "target_day")
-    joined = ok.join(enriched, ["period", "target_day"])
-    return joined.select("request_id", "rank", "label", "summary", "total_views", "series")
+    requests, short, long = _answerable(spark, data_dir)
+    t = DataFolder(spark, data_dir)
+    columns = ["period", "target_day", *trends.RESULT_COLUMNS]
+    root = f"{new_work_dir(spark, 'report')}/rankings"
+    rankings = trends.rank_days(t.pageviews, k, days=short).withColumn("period", F.lit(0)).select(*columns)
+    if long:
+        skip = sorted(set(range(long[0], long[-1] + 1)) - set(long))
+        windows = trends.rank_windows(t.pageviews, long[0], long[-1], DEFAULTS.window_days, k, skip=skip)
+        rankings = rankings.unionByName(windows.withColumn("period", F.lit(1)).select(*columns))
+    rankings.write.parquet(root)
+    enriched = report.with_summaries(report.with_labels(spark.read.parquet(root)), t.summaries)
+    # at most ``k`` rows per loaded day and period, however many requests ask for one date
+    answers = requests.where(F.col("reason").isNull()).join(F.broadcast(enriched), ["period", "target_day"])
+    return answers.select("request_id", "rank", "label", "summary", "total_views", "series")
 
 
 def report_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that get no answer, with the reason: 'date', 'period' or 'no data'."""
-    reqs, rankings, _ = _answers(spark, data_dir)
-    has_data = rankings.select("period", "target_day").distinct().withColumn("_data", F.lit(True))
-    checked = reqs.join(has_data, ["period", "target_day"], "left")
-    reason = F.coalesce(F.col("reason"), F.when(F.col("_data").isNull(), F.lit("no data")))
-    return checked.select("request_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    requests, _, _ = _answerable(spark, data_dir)
+    return requests.where(F.col("reason").isNotNull()).select("request_id", "reason")
 
 
-def summary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per target day, how many one-day winners have an English summary."""
-    winners = report.with_labels(backfill_24h(spark, data_dir))
+def summary_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per target day, how many one-day winners have an English summary; reuses results in ``out_dir``."""
+    winners = report.with_labels(backfill_24h(spark, data_dir, out_dir))
     found = report.summary_lookup(DataFolder(spark, data_dir).summaries, winners).select(
         "title", F.lit(1).alias("_hit")
     )

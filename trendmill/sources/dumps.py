@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.functions import dates
-from trendmill.operators.joins import bounded_broadcast
 
 DIGITS = r"^[0-9]+\z"
 DECIMAL_VIEWS = r"^[0-9]+(\.[0-9]*)?\z"
@@ -110,16 +109,15 @@ def stamp_file_time(parsed: DataFrame, epoch: str | None = None) -> DataFrame:
     )
 
 
-def skip_overridden(lines: DataFrame, overrides: DataFrame, small: bool | None = None) -> DataFrame:
+def skip_overridden(lines: DataFrame, overrides: DataFrame) -> DataFrame:
     """Drop lines of files that have a replacement copy under another path.
 
     The anti join matches on file name and keeps the lines read from the
-    replacement path itself.  The override list is broadcast after a size
-    check (``small`` passes a check already made).
+    replacement path itself.
     """
     replaced = overrides.select(
         F.col("file_name").alias("_name"), F.col("replacement_path").alias("_replacement")
     )
     named = lines.withColumn("_name", dates.file_name("path"))
     cond = (named["_name"] == replaced["_name"]) & (named["path"] != replaced["_replacement"])
-    return named.join(bounded_broadcast(replaced, checked=small), cond, "left_anti").drop("_name")
+    return named.join(replaced, cond, "left_anti").drop("_name")

@@ -9,7 +9,7 @@ from trendmill.functions import dates
 
 
 def list_dump_files(spark: SparkSession, root: str, pattern: str = "pagecounts-*") -> DataFrame:
-    """List files under ``root`` as ``path, size, modified`` without reading them."""
+    """List files under ``root`` as ``path, size, modified`` without reading them; times are in UTC."""
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
@@ -17,7 +17,7 @@ def list_dump_files(spark: SparkSession, root: str, pattern: str = "pagecounts-*
         .load(root)
     )
     return listing.select(
-        "path", F.col("length").alias("size"), F.col("modificationTime").cast("timestamp_ntz").alias("modified")
+        "path", F.col("length").alias("size"), F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz").alias("modified")
     )
 
 

@@ -9,6 +9,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmill.sources.tables import found_files
+
 # Quotes are doubled inside quoted fields and white space is kept as is, so any
 # raw title reads back byte for byte.
 CSV_OPTIONS = {
@@ -18,6 +20,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 RESULT_COLUMNS = [("rank", "int"), ("projectcode", "string"), ("page", "string"), ("total_views", "bigint"), ("score", "double")]
 
@@ -76,8 +79,5 @@ _DAY_DIR = re.compile(r"/target_day=(-?[0-9]+)/")
 
 def stored_days(spark: SparkSession, root: str) -> list[int]:
     """Target days that already have a stored result, from the folder listing."""
-    try:
-        files = spark.read.options(**CSV_OPTIONS).csv(root).inputFiles()
-    except Exception:  # no result folder yet
-        return []
+    files = found_files(spark.read.options(**CSV_OPTIONS).schema("line string").csv, root)
     return sorted({int(m.group(1)) for f in files if (m := _DAY_DIR.search(f))})

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.config import HOUR_KEY
+from trendmill.sources.tables import found_files
 
 FACT_COLUMNS = ["projectcode", "page", "views", "day", "hour"]
 
@@ -59,10 +60,7 @@ class FactTable:
 
     def exists(self) -> bool:
         if not self._exists:
-            try:
-                self._exists = bool(self.spark.read.schema(FACT_SCHEMA).parquet(self.path).inputFiles())
-            except Exception:  # a missing folder raises an analysis error
-                return False
+            self._exists = bool(found_files(self.spark.read.schema(FACT_SCHEMA).parquet, self.path))
         return self._exists
 
     def read(self) -> DataFrame:
@@ -99,13 +97,37 @@ class FactTable:
             self.replace(collapse_keys(new))
             return days
         old = self.read().where(F.col("day").isin(days))
-        merge_rows(old, new, prefer_new).write.mode("overwrite").parquet(self.staging)
-        staged = self.spark.read.schema(FACT_SCHEMA).parquet(self.staging).select(*FACT_COLUMNS)
+        self._rewrite(merge_rows(old, new, prefer_new))
+        return days
+
+    def replace_hours(self, new: DataFrame, hours: DataFrame) -> list[int]:
+        """Replace the stored rows of the given hours (``day``, ``hour``) by ``new``; other hours stay.
+
+        Returns the days of those hours.
+        """
+        new, hours = collapse_keys(new), hours.select("day", "hour").distinct()
+        days = sorted(r.day for r in hours.select("day").distinct().collect())
+        if not self.exists():
+            self.replace(new)
+            return days
+        kept = self.read().where(F.col("day").isin(days)).join(hours, ["day", "hour"], "left_anti")
+        self._rewrite(kept.select(*FACT_COLUMNS).unionByName(new))
+        filled = {r.day for r in self._staged().select("day").distinct().collect()}
+        for day in sorted(set(days) - filled):  # an overwrite leaves a day alone that has no new row
+            nothing = self._staged().limit(0).drop("day")
+            nothing.write.mode("overwrite").parquet(f"{self.path}/day={day}")
+        return days
+
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(FACT_SCHEMA).parquet(self.staging).select(*FACT_COLUMNS)
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Replace the days that ``rows`` hold, by way of the staging table."""
+        rows.write.mode("overwrite").parquet(self.staging)
         (
-            staged.hint("rebalance", "day")
+            self._staged().hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(self.path)
         )
-        return days

@@ -7,6 +7,9 @@ a job uses and every job sees the same schema.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +56,16 @@ class DataFolder:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def found_files(read: Callable[[str], DataFrame], path: str) -> list[str]:
+    """Data files under ``path``; none if the path does not exist.
+
+    Any other error is raised: a failed listing must not pass for a missing table.
+    """
+    try:
+        return read(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise

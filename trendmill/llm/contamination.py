@@ -67,8 +67,9 @@ class Index:
         full = np.flatnonzero(self.lengths)
         self.by_block = []
         for block in range(BLOCKS):
-            values = (self.prints[full, block][:, None] ^ near).ravel()
-            self.by_block.append([np.repeat(full, near.size)[values == v] for v in range(256)])
+            table = np.zeros((256, len(self.sets)), bool)
+            table[self.prints[full, block][:, None] ^ near, full[:, None]] = True
+            self.by_block.append(table)
 
     def weight(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.keys, hashes), self.keys.size - 1)
@@ -76,11 +77,16 @@ class Index:
 
     def near(self, prints: np.ndarray) -> np.ndarray:
         """Items whose fingerprint is within the radius of any of the given ones, a row of bytes each."""
-        found = set()
-        for value in np.unique(prints, axis=0):
-            items = np.unique(np.concatenate([self.by_block[b][value[b]] for b in range(BLOCKS)]))
-            found.update(items[np.bitwise_count(self.prints[items] ^ value).sum(axis=1) <= RADIUS].tolist())
-        return np.array(sorted(found), np.int64)
+        found = np.zeros(len(self.sets), bool)
+        prints = np.unique(prints, axis=0)
+        step = max(1, (1 << 21) // max(found.size, 1))
+        for begin in range(0, len(prints), step):
+            part = prints[begin : begin + step]
+            close = np.logical_or.reduce([self.by_block[b][part[:, b]] for b in range(BLOCKS)])
+            window, item = np.nonzero(close & ~found)
+            apart = np.bitwise_count(self.prints[item].view(np.uint64) ^ part[window].view(np.uint64))[:, 0]
+            found[item[apart <= RADIUS]] = True
+        return np.flatnonzero(found)
 
     def windows(self, hashes: np.ndarray, begin: int, end: int) -> np.ndarray:
         """Fingerprints of all windows of an item's length that start in a range of shingles."""

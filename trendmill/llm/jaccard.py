@@ -38,6 +38,8 @@ MIN_BITS = 9
 ID_SLOTS = 1 << 23
 #: Documents of one sketch word that are compared with each other in one array.
 SMALL_GROUP, PAIRS = 48, 1 << 17
+#: Smallest sketch words that a document carries along, so that only the first one that two documents share pairs them.
+LEAST_WORDS = 12
 DESCRIBED = "id long, n_shingles long, digest binary, keys array<long>, parity binary"
 
 
@@ -206,12 +208,28 @@ class Candidates:
             bits = np.frombuffer(b"".join([self.parity[k] for k in own]), np.uint8).reshape(-1, n)
             self.short[own] = fold(bits, self.short.shape[1])
         self.words = self.short.view(np.uint64)
+        self.least = np.full((lengths.size, LEAST_WORDS), np.iinfo(np.int64).max)
+        sizes = table["least"].combine_chunks().value_lengths().to_numpy()
+        self.least[np.arange(LEAST_WORDS) < sizes[:, None]] = table["least"].combine_chunks().flatten().to_numpy()
+
+    def paired_before(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Which pairs of rows also share a smaller sketch word, which pairs them already.
+
+        The smallest word that two documents share is never left out for another with the same documents.
+        """
+        out = np.zeros(one.size, bool)
+        for k in range(LEAST_WORDS):
+            word = self.least[one, k]
+            out |= (word < self.key[one]) & (self.least[two] == word[:, None]).any(axis=1)
+        return out
 
     def possible(self, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of pairs of rows, those in different groups whose parity bits differ little enough, and by how much."""
+        """Of pairs of rows, those in different groups, not paired before, whose parity bits differ little enough, and by how much."""
         apart = np.bitwise_count(self.words[one] ^ self.words[two]).sum(axis=1, dtype=np.int64)
         use = (apart * self.low <= (self.size[one] + self.size[two]) * self.up) & (self.root[one] != self.root[two])
         one, two, apart = one[use], two[use], apart[use]
+        use = ~self.paired_before(one, two)
+        one, two, apart = one[use], two[use], apart[use]
         for k in range(one.size):  # large sets have more bits
             x, y = self.parity[one[k]], self.parity[two[k]]
             size = min(len(x), len(y))
@@ -281,7 +299,7 @@ def _crossing(shared: DataFrame, similarity: Fraction, every: bool) -> DataFrame
         if held:
             yield found(held)
 
-    rows = shared.select("key", "id", "root", "n_shingles", "parity").repartition("key").sortWithinPartitions("key", "id")
+    rows = shared.select("key", "id", "root", "n_shingles", "parity", "least").repartition("key").sortWithinPartitions("key", "id")
     return rows.mapInArrow(search, "a long, b long, root long").distinct()
 
 
@@ -375,7 +393,7 @@ def group_similar(
     leads = words.groupBy("key").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
     partners = words.join(leads, "key").where("id != lead").groupBy("id", "lead").count()
     best = partners.groupBy("id").agg(F.max_by("lead", F.struct("count", -F.col("lead"))).alias("lead"))
-    bits = sets.select("id", "n_shingles", "parity")
+    bits = sets.select("id", "n_shingles", "parity", F.slice(F.array_sort(F.array_distinct("keys")), 1, LEAST_WORDS).alias("least"))
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         return _stored(_verified(pairs, _sets(rows, pairs, size), share), folder, name)
@@ -383,6 +401,7 @@ def group_similar(
     # each document and its best partner, as far as their parity bits allow
     best = best.select("id", F.explode(F.array(F.struct(F.col("id").alias("doc")), F.struct(F.col("lead").alias("doc")))).alias("one"), "lead")
     best = best.select(F.col("id").alias("key"), F.col("one.doc").alias("id")).join(bits, "id").withColumn("root", F.col("id"))
+    best = best.withColumn("least", F.array().cast("array<long>"))  # the keys are no sketch words here
     pairs = _stored(_crossing(best, share, True).select("a", "b"), folder, "pairs-0")
     roots = _joined(None, linked(pairs, "links-0"), folder, "groups-0")
 

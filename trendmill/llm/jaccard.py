@@ -418,8 +418,10 @@ def group_similar(
         # pairs that were left out matter only if their groups are still apart
         tops = [roots.select(F.col("id").alias(c), F.col("root").alias(f"{c}_top")) for c in ("a", "root")]
         left = crossing.where("b is null").join(tops[0], "a", "left").join(tops[1], "root", "left")
-        if left.where(F.coalesce("a_top", "a") != F.coalesce("root_top", "root")).isEmpty():
+        left = left.where(F.coalesce("a_top", "a") != F.coalesce("root_top", "root")).select(F.col("a").alias("id"))
+        if left.isEmpty():
             break
+        words = words.join(words.join(left, "id", "left_semi").select("key").distinct(), "key", "left_semi")
         number, every = number + 1, True
 
     groups = firsts.join(roots.select(F.col("id").alias("first"), "root"), "first", "left").select("digest", F.coalesce("root", "first").alias("component"))

@@ -85,6 +85,12 @@ def test_shared_lines(spark):
     assert lines.align([1, 2, 3, 4, 2], [9, 3, 4, 1, 2]) == [(2, 1), (3, 2), (4, 4)]
 
 
+def test_copies_of_short_lines(spark):
+    verse = "\n".join(f"short line {k}" for k in range(9))
+    got = {r.doc_id: r.text for r in lines.remove_shared_lines(docs(spark, [verse, verse, f"mine\n{verse}"])).collect()}
+    assert got == {0: verse, 1: "", 2: "mine"}
+
+
 def test_benchmark_leaks(spark, texts):
     items = [texts[2], texts[5], None, ""]
     words = texts[5].split()

@@ -1,9 +1,10 @@
 """Remove blocks of lines that a document shares with an earlier one, by pairwise alignment.
 
-Lines find the documents to compare: each line that is in several documents
-points to the first that has it, so a document is aligned with as many others as it has
-shared lines at most, however many copies there are.  The alignment is a patience diff: lines that occur once in both
-documents, in the longest common order, are its anchors.
+Runs of lines that are just long enough to be removed find the documents to compare: each
+run that is in several documents points to the first that has it, so a document is aligned
+with a few others for each of its lines at most, however many copies there are.  The alignment
+is a patience diff: lines that occur once in both documents, in the longest common order, are
+its anchors.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.llm.textarrays import spans
+
 
 def split_lines(text: Column) -> Column:
     """Lines of a text; a null text has none."""
@@ -78,26 +82,47 @@ def common_blocks(old: list[int], new: list[int], sizes: list[int], least: int)
     return out
 
 
+def shortest_runs(hashes: pa.ListArray, sizes: pa.ListArray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text, first line and end of the shortest runs of ``least`` characters from each line on and up to each line.
+
+    Together they cover every longer run.  Lines are numbered through all texts.
+    """
+    counts = np.diff(hashes.offsets.to_numpy())
+    bounds = np.r_[0, np.cumsum(counts)]
+    rows = np.repeat(np.arange(counts.size), counts)
+    values = hashes.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    total = np.r_[0, np.cumsum(sizes.flatten().to_numpy(zero_copy_only=False), dtype=np.int64)]
+    places = np.arange(values.size)
+    ends = np.searchsorted(total, total[:-1] + least)
+    starts = np.searchsorted(total, total[1:] - least, "right") - 1
+    on, up = ends <= bounds[rows + 1], starts >= bounds[rows]
+    row, start, end = np.r_[rows[on], rows[up]], np.r_[places[on], starts[up]], np.r_[ends[on], places[up] + 1]
+    return spans(values, start, end), row, start, end
+
+
 def remove_shared_lines(docs: DataFrame, least: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without blocks of lines aligned with an earlier document's.
 
     Earlier means a smaller id; all documents are compared as they came.  Adds
     ``n_lines`` and ``n_removed`` (columns of these names are replaced) and keeps
     all others.  Lines are equal if they are after trimming white space; a block
-    with fewer than ``least`` characters stays, and only lines of that size lead to a
-    partner.  A null text has no lines and stays null; rows without an id and rows
+    with fewer than ``least`` characters stays.  A null text has no lines and stays null; rows without an id and rows
     that repeat one stay whole, as it isn't clear which is the earlier.
     """
     docs = docs.drop("n_lines", "n_removed")
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), split_lines(F.col(text_col).cast("string")).alias("lines"))
-    hashed = texts.select(
-        "id",
-        F.transform("lines", lambda x: F.xxhash64(F.trim(F.regexp_replace(x, r"\s+$", "")))).alias("hashes"),
-        F.transform("lines", lambda x: F.length(F.trim(x))).alias("sizes"),
-    )
-    lines = hashed.select("id", F.explode(F.array_distinct(F.transform(F.filter(F.arrays_zip("hashes", "sizes"), lambda x: x["sizes"] >= least), lambda x: x["hashes"]))).alias("line"))
-    firsts = lines.groupBy("line").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = lines.join(firsts, "line").where("id != first").select("id", "first").distinct()
+    trimmed = texts.select("id", F.transform("lines", lambda x: F.trim(F.regexp_replace(x, r"\s+$", ""))).alias("lines"))
+    hashed = trimmed.select("id", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("lines", F.length).alias("sizes"))
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, rows, _, _ = shortest_runs(batch.column("hashes"), batch.column("sizes"), least)
+            found = np.unique(np.stack([rows.astype(np.uint64), keys]), axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(found[0].view(np.int64))), pa.array(found[1].view(np.int64))], ["id", "run"])
+
+    runs = hashed.mapInArrow(list_runs, "id long, run long")
+    firsts = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last").drop("last")
+    pairs = runs.join(firsts, "run").where("id != first").select("id", "first").distinct()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +132,7 @@ def remove_shared_lines(docs: DataFrame, least: int = 30, id_col: str = "doc_id"
 
     # a repeated id has no text of its own to align
     single = hashed.groupBy("id").agg(F.count("*").alias("rows"), F.first("hashes").alias("hashes"), F.first("sizes").alias("sizes")).where("rows = 1").drop("rows")
-    both = pairs.join(single, "id").join(single.select(F.col("id").alias("first"), F.col("hashes").alias("old")), "first").select("id", "hashes", "sizes", "old")
+    both = pairs.join(single, "id").join(single.select(F.col("id").alias("first"), F.col("hashes").alias("old")), "first").drop("first")
     removed = both.mapInArrow(compare, "id long, places array<int>").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
     joined = docs.join(removed.withColumnRenamed("id", "__removed_from"), F.col(id_col).cast("long") == F.col("__removed_from"), "left")
     all_lines = split_lines(F.col(text_col).cast("string"))

@@ -85,12 +85,36 @@ def test_shared_lines(spark):
     assert lines.align([1, 2, 3, 4, 2], [9, 3, 4, 1, 2]) == [(2, 1), (3, 2), (4, 4)]
 
 
+def test_shared_lines_in_other_order_or_repeated(spark):
+    a, b, c = ("a line that is long enough to count %d" % k for k in range(3))
+    rows = [f"{a}\n{b}\n{c}", f"{b}\nown\n{a}\n{c}", f"{a}\n{a}\nx\n{b}\n{b}", f"{b}\n{b}\ny\n{a}\n{a}"]
+    got = {r.doc_id: r.text for r in lines.remove_shared_lines(docs(spark, rows)).collect()}
+    assert got == {0: rows[0], 1: "own", 2: "x", 3: "y"}
+
+
 def test_copies_of_short_lines(spark):
     verse = "\n".join(f"short line {k}" for k in range(9))
     got = {r.doc_id: r.text for r in lines.remove_shared_lines(docs(spark, [verse, verse, f"mine\n{verse}"])).collect()}
     assert got == {0: verse, 1: "", 2: "mine"}
 
 
+def test_shared_blocks_of_short_lines(spark):
+    rng = random.Random(5)
+    verse = ["".join(rng.choices("abcdef", k=rng.randint(0, 14))) for _ in range(40)]
+    rows = ["\n".join(verse)]
+    for _ in range(60):
+        at = rng.randrange(36)
+        rows.append("\n".join([*rng.choices("uvwxyz", k=2), *verse[at : at + rng.randint(1, 8)], "a line of its own, %d" % rng.randrange(9), *rng.choices("uvwxyz", k=2)]))
+    split, seen, want = [r.split("\n") for r in rows], set(), {}
+    for k, own in enumerate(split):
+        spans = [(i, j) for i in range(len(own)) for j in range(i + 1, len(own) + 1) if j - i <= 12 and sum(map(len, own[i:j])) >= 30]
+        gone = {n for i, j in spans if tuple(own[i:j]) in seen for n in range(i, j)}
+        seen |= {tuple(own[i:j]) for i, j in spans}
+        want[k] = "\n".join(x for n, x in enumerate(own) if n not in gone)
+    got = {r.doc_id: r.text for r in lines.remove_shared_lines(docs(spark, rows)).collect()}
+    assert got == want
+
+
 def test_benchmark_leaks(spark, texts):
     items = [texts[2], texts[5], None, ""]
     words = texts[5].split()

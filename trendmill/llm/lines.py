@@ -4,7 +4,8 @@ Runs of lines that are just long enough to be removed find the documents to comp
 run that is in several documents points to the first that has it, so a document is aligned
 with a few others for each of its lines at most, however many copies there are.  The alignment
 is a patience diff: lines that occur once in both documents, in the longest common order, are
-its anchors.
+its anchors.  A diff keeps to one order and pairs each line once, so shared runs that it
+leaves, as they were moved or stand there repeatedly, are matched by themselves.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.llm.textarrays import spans
+from trendmill.llm.textarrays import mix, spans
 
 
 def split_lines(text: Column) -> Column:
@@ -126,13 +127,21 @@ def remove_shared_lines(docs: DataFrame, least: int = 30, id_col: str = "doc_id"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(n) for n in ("hashes", "sizes", "old")]
-            found = [common_blocks(old.as_py(), new.as_py(), sizes.as_py(), least) for new, sizes, old in zip(*columns, strict=True)]
+            new, sizes, old, old_sizes = (batch.column(n) for n in ("hashes", "sizes", "old", "old_sizes"))
+            keys, rows, starts, ends = shortest_runs(new, sizes, least)
+            held, held_rows, _, _ = shortest_runs(old, old_sizes, least)
+            both = np.isin(keys ^ mix(rows.astype(np.uint64)), held ^ mix(held_rows.astype(np.uint64)))
+            edges = np.bincount(starts[both], minlength=len(sizes.flatten()) + 1) - np.bincount(ends[both], minlength=len(sizes.flatten()) + 1)
+            shared, begin, found = np.cumsum(edges) > 0, 0, []
+            for ours, theirs, size in zip(new.to_pylist(), old.to_pylist(), sizes.to_pylist(), strict=True):
+                left = np.flatnonzero(shared[begin : begin + len(ours)]).tolist()
+                found.append(sorted({*common_blocks(theirs, ours, size, least), *left}))
+                begin += len(ours)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int32()))], ["id", "places"])
 
     # a repeated id has no text of its own to align
     single = hashed.groupBy("id").agg(F.count("*").alias("rows"), F.first("hashes").alias("hashes"), F.first("sizes").alias("sizes")).where("rows = 1").drop("rows")
-    both = pairs.join(single, "id").join(single.select(F.col("id").alias("first"), F.col("hashes").alias("old")), "first").drop("first")
+    both = pairs.join(single, "id").join(single.select(F.col("id").alias("first"), F.col("hashes").alias("old"), F.col("sizes").alias("old_sizes")), "first").drop("first")
     removed = both.mapInArrow(compare, "id long, places array<int>").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
     joined = docs.join(removed.withColumnRenamed("id", "__removed_from"), F.col(id_col).cast("long") == F.col("__removed_from"), "left")
     all_lines = split_lines(F.col(text_col).cast("string"))

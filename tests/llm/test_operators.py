@@ -126,6 +126,23 @@ def test_benchmark_leaks(spark, texts):
     assert contamination.find_leaks(found, bench.limit(0)).count() == 0
 
 
+def test_every_similar_passage_is_a_leak(spark):
+    rng = random.Random(6)
+    items = [[f"w{rng.randrange(10**6)}" for _ in range(rng.randint(12, 60))] for _ in range(400)]
+    rows, want = [], set()
+    for k in range(4000):
+        words = list(items[k % 400])
+        for at in rng.sample(range(len(words)), rng.randint(1, 2)):
+            words[at] = "changed"
+        same = sum("changed" not in words[n : n + 5] for n in range(len(words) - 4))
+        if same >= 0.75 * (2 * (len(words) - 4) - same):
+            want.add((k, k % 400))
+        rows.append(" ".join([*["before"] * 60, *words, *["after"] * 60]))
+    bench = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contamination.find_leaks(docs(spark, rows), bench).collect()}
+    assert len(want) > 1000 and got == want
+
+
 def test_language(spark):
     rng = random.Random(1)
     kinds = {"aa": "abcde", "bb": "defgh"}

@@ -1,11 +1,9 @@
 """Find passages of benchmark items in documents.
 
-Windows as long as an item are compared with it by fingerprints: the sign, per bit, of the
-weighted sum of the hashes of a window's shingles.  Fingerprints are cut into
-blocks; two that differ in few bits overall differ in very few of some block, so
-looking every block up with its near values finds all items within the radius.  The
-weighted similarity of the shingles then decides.  Windows without any shingle of the
-benchmark are passed over, as their similarity is zero.
+Windows as long as an item are compared with it by the weighted similarity of their
+shingles.  That can reach the threshold only where the shingles that a stretch of text
+shares with the item weigh enough together, so an index of the items by shingle finds all
+that need comparing and misses none.
 """
 
 from __future__ import annotations
@@ -20,11 +18,9 @@ from pyspark.sql import functions as F
 
 from trendmill.llm.textarrays import hashed_words, member, mix
 
-#: Fingerprints of 64 bits in blocks of 8; within the radius, some block differs in one bit at most.
-BLOCKS, RADIUS = 8, 15
 #: Items compared in one pass over the documents; their shingles are broadcast.
 PASS_ITEMS = 20_000
-#: Window starts fingerprinted together.
+#: Window starts searched together.
 STARTS = 512
 
 
@@ -44,82 +40,75 @@ def _shingles(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(hashes)[order], row, np.searchsorted(row, np.arange(len(texts) + 1))
 
 
-def _signs(hashes: np.ndarray) -> np.ndarray:
-    """+1 or -1 for each bit of each hash."""
-    return np.unpackbits(mix(hashes ^ np.uint64(0x5BD1E995)).view(np.uint8).reshape(-1, 8), axis=1).astype(np.float32) * 2 - 1
-
-
 class Index:
-    """Benchmark items by shingle, by length and by the blocks of their fingerprints."""
+    """Benchmark items by shingle; ``held`` has the number of texts that hold each of the sorted ``keys``."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.ChunkedArray, size: int):
+    def __init__(self, ids: np.ndarray, texts: pa.ChunkedArray, size: int, keys: np.ndarray, held: np.ndarray):
         hashes, rows, bounds = _shingles(texts, size)
-        self.size, self.ids = size, ids
-        self.keys, held = np.unique(np.unique(np.stack([hashes, rows.astype(np.uint64)]), axis=1)[0], return_counts=True)
-        self.weights = 1 / held  # a shingle that many items share says less
-        self.sets = [Counter(hashes[a:b].tolist()) for a, b in zip(bounds, bounds[1:], strict=False)]
+        self.size, self.ids, self.keys = size, ids, keys
+        self.weights = 1 / held  # a shingle that many texts share says less
         self.lengths = np.diff(bounds)
-        self.totals = np.array([sum(self.weight(np.array(list(s), np.uint64)) * np.array(list(s.values()))) if s else 0.0 for s in self.sets])
-        sums = np.zeros((len(self.sets), 64))
-        np.add.at(sums, rows, _signs(hashes) * self.weight(hashes)[:, None].astype(np.float32))
-        self.prints = np.packbits(sums > 0, axis=1)
-        near = np.array([0, *(1 << k for k in range(8))], np.uint8)  # values that differ in one bit at most
-        full = np.flatnonzero(self.lengths)
-        self.by_block = []
-        for block in range(BLOCKS):
-            table = np.zeros((256, len(self.sets)), bool)
-            table[self.prints[full, block][:, None] ^ near, full[:, None]] = True
-            self.by_block.append(table)
-
-    def weight(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.keys, hashes), self.keys.size - 1)
-        return np.where(self.keys[at] == hashes, self.weights[at], 1.0)
-
-    def near(self, prints: np.ndarray) -> np.ndarray:
-        """Items whose fingerprint is within the radius of any of the given ones, a row of bytes each."""
-        found = np.zeros(len(self.sets), bool)
-        prints = np.unique(prints, axis=0)
-        step = max(1, (1 << 21) // max(found.size, 1))
-        for begin in range(0, len(prints), step):
-            part = prints[begin : begin + step]
-            close = np.logical_or.reduce([self.by_block[b][part[:, b]] for b in range(BLOCKS)])
-            window, item = np.nonzero(close & ~found)
-            apart = np.bitwise_count(self.prints[item].view(np.uint64) ^ part[window].view(np.uint64))[:, 0]
-            found[item[apart <= RADIUS]] = True
-        return np.flatnonzero(found)
-
-    def windows(self, hashes: np.ndarray, begin: int, end: int) -> np.ndarray:
-        """Fingerprints of all windows of an item's length that start in a range of shingles."""
-        last = min(end + int(self.lengths.max()), hashes.size)
-        part = hashes[begin:last]
-        sums = np.concatenate([np.zeros((1, 64)), np.cumsum(_signs(part) * self.weight(part)[:, None], axis=0)])
-        starts = np.arange(end - begin)
-        ends = np.minimum(starts[:, None] + np.unique(self.lengths[self.lengths > 0]), part.size)
-        return np.packbits((sums[ends] - sums[starts][:, None]).reshape(-1, 64) > 1e-6, axis=1)
+        self.sets = [Counter(hashes[a:b].tolist()) for a, b in zip(bounds, bounds[1:], strict=False)]
+        at = np.searchsorted(keys, hashes)
+        self.totals = np.bincount(rows, self.weights[at], minlength=len(self.sets))
+        pairs, self.times = np.unique(np.stack([at, rows]), axis=1, return_counts=True)
+        self.items = pairs[1]
+        self.firsts = np.searchsorted(pairs[0], np.arange(keys.size + 1))
+
+    def near(self, hashes: np.ndarray, similarity: float) -> np.ndarray:
+        """Items whose shared shingles weigh enough for a window among the given shingles to be similar."""
+        known, counts = np.unique(hashes[member(hashes, self.keys)], return_counts=True)
+        at = np.searchsorted(self.keys, known)
+        sizes = self.firsts[at + 1] - self.firsts[at]
+        entry = np.arange(sizes.sum()) + np.repeat(self.firsts[at] - np.cumsum(sizes) + sizes, sizes)
+        shared = np.minimum(self.times[entry], np.repeat(counts, sizes)) * np.repeat(self.weights[at], sizes)
+        items, place = np.unique(self.items[entry], return_inverse=True)
+        return items[np.bincount(place, shared, minlength=items.size) >= (similarity - 1e-9) * self.totals[items]]
 
     def best(self, hashes: np.ndarray, begin: int, end: int, item: int) -> tuple[float, int]:
-        """Highest weighted similarity of an item and the windows of its length, and where that window starts."""
+        """Highest weighted similarity of an item and the windows of its length, and where that window starts.
+
+        A shingle of the window that the item lacks weighs 1.
+        """
         length = int(self.lengths[item])
         held, total = self.sets[item], float(self.totals[item])
-        values, weights = hashes[begin : end + length].tolist(), self.weight(hashes[begin : end + length]).tolist()
+        part = hashes[begin : end + length - 1]
+        at = np.minimum(np.searchsorted(self.keys, part), self.keys.size - 1)
+        values, weights = part.tolist(), self.weights[at].tolist()
         window: Counter = Counter()
-        both = own = 0.0
+        both, others = 0.0, 0
         top = (0.0, begin)
         for k, value in enumerate(values):
             window[value] += 1
-            own += weights[k]
-            both += weights[k] * (window[value] <= held.get(value, 0))
+            if window[value] <= held.get(value, 0):
+                both += weights[k]
+            else:
+                others += 1
             if k >= length:
                 gone = values[k - length]
-                both -= weights[k - length] * (window[gone] <= held.get(gone, 0))
-                own -= weights[k - length]
+                if window[gone] <= held.get(gone, 0):
+                    both -= weights[k - length]
+                else:
+                    others -= 1
                 window[gone] -= 1
-            score = both / max(total + own - both, 1e-9)
+            score = both / (total + others)
             if score > top[0]:
                 top = (score, begin + max(k - length + 1, 0))
         return top
 
 
+def _texts_by_shingle(items: DataFrame, size: int) -> DataFrame:
+    """Number of items that hold each shingle."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, rows, _ = _shingles(pa.chunked_array([batch.column("text")]), size)
+            found = np.unique(np.stack([rows.astype(np.uint64), hashes]), axis=1)[1]
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
+
+    return items.mapInArrow(list_shingles, "shingle long").groupBy("shingle").agg(F.count("*").alias("held"))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, similarity: float = 0.75, size: int = 5, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id"
 ) -> DataFrame:
@@ -136,8 +125,15 @@ def find_leaks(
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
     found = None
     for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == k).toArrow() if passes > 1 else items.toArrow()
-        one = _search(rows, Index(part["item"].to_numpy(), part["text"], size), similarity)
+        part, held = items, _texts_by_shingle(items, size)
+        if passes > 1:
+            part = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == k)
+            held = held.join(_texts_by_shingle(part, size).select("shingle"), "shingle", "left_semi")
+        known, counts = part.toArrow(), held.toArrow()
+        keys = counts["shingle"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        index = Index(known["item"].to_numpy(), known["text"], size, keys[order], counts["held"].to_numpy()[order])
+        one = _search(rows, index, similarity)
         found = one if found is None else found.unionByName(one)
     best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best"))
     return best.select("doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("start"))
@@ -165,7 +161,7 @@ def _search(rows: DataFrame, index: Index, similarity: float) -> DataFrame:
                     own = hits[np.searchsorted(hits, bounds[text]) : np.searchsorted(hits, bounds[text + 1])]
                     values = hashes[bounds[text] : bounds[text + 1]]
                     for begin, end in regions(own - bounds[text], reach, 0, values.size):
-                        for item in known.near(known.windows(values, begin, end)).tolist():
+                        for item in known.near(values[begin : end + reach - 1], similarity).tolist():
                             score, start = known.best(values, begin, end, item)
                             if score >= similarity - 1e-9:
                                 out.append((batch.column("id")[text].as_py(), int(known.ids[item]), score, start))

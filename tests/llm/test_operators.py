@@ -143,6 +143,18 @@ def test_every_similar_passage_is_a_leak(spark):
     assert len(want) > 1000 and got == want
 
 
+def test_leaks_of_repeated_and_varied_items(spark, monkeypatch):
+    words = [f"w{k}" for k in range(59)]
+    varied = [" ".join([*words[:-1], f"end{k}"]) for k in range(3)]
+    other = " ".join(f"v{k}" for k in range(30))
+    leak = " ".join([*words[:20], "changed", *words[21:]])
+    bench = spark.createDataFrame(list(enumerate([*varied, varied[0], varied[0].upper(), other])), "item_id long, text string")
+    got = contamination.find_leaks(docs(spark, [leak]), bench).collect()
+    assert {r.item_id for r in got} == {0, 1, 2, 3, 4}
+    monkeypatch.setattr(contamination, "PASS_ITEMS", 2)
+    assert sorted(contamination.find_leaks(docs(spark, [leak]), bench).collect()) == sorted(got)
+
+
 def test_language(spark):
     rng = random.Random(1)
     kinds = {"aa": "abcde", "bb": "defgh"}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ class Index:
     def best(self, hashes: np.ndarray, begin: int, end: int, item: int) -> tuple[float, int]:
         """Highest weighted similarity of an item and the windows of its length, and where that window starts.
 
-        A shingle of the window that the item lacks weighs 1.
+        A shingle of the window that the item lacks weighs as much as the item's average one.
         """
         length = int(self.lengths[item])
         held, total = self.sets[item], float(self.totals[item])
@@ -91,14 +92,14 @@ class Index:
                 else:
                     others -= 1
                 window[gone] -= 1
-            score = both / (total + others)
+            score = both / (total + others * total / length)
             if score > top[0]:
                 top = (score, begin + max(k - length + 1, 0))
         return top
 
 
 def _texts_by_shingle(items: DataFrame, size: int) -> DataFrame:
-    """Number of items that hold each shingle."""
+    """Number of distinct texts that hold each shingle; case and white space make no difference."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +107,8 @@ def _texts_by_shingle(items: DataFrame, size: int) -> DataFrame:
             found = np.unique(np.stack([rows.astype(np.uint64), hashes]), axis=1)[1]
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
 
-    return items.mapInArrow(list_shingles, "shingle long").groupBy("shingle").agg(F.count("*").alias("held"))
+    texts = items.select(F.trim(F.regexp_replace(F.translate("text", ascii_uppercase, ascii_lowercase), r"\s+", " ")).alias("text")).distinct()
+    return texts.mapInArrow(list_shingles, "shingle long").groupBy("shingle").agg(F.count("*").alias("held"))
 
 
 def find_leaks(

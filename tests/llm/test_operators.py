@@ -191,6 +191,13 @@ def test_page_text():
     assert pages.main_text("") == "" and pages.main_text("<p") == "<p"
 
 
+def test_attributes_are_read_whole():
+    for attribute in ('style="overflow:hidden"', "title='hidden class=menu'", "data-hidden", "data-role=navigation", "style = 'a' alt=\"x id='nav' \""):
+        assert pages.main_text(f"<body><div {attribute}><p>Some text, and more</div>") == "Some text, and more"
+    for attribute in ("hidden", "HIDDEN=''", "style='x'hidden", "a=b/c class = 'menu'", "id=nav", "aria-hidden=true"):
+        assert pages.main_text(f"<body><div {attribute}><p>Some text, and more</div><p>Kept") == "Kept"
+
+
 def test_bpe_equals_the_library():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:

@@ -198,6 +198,12 @@ def test_attributes_are_read_whole():
         assert pages.main_text(f"<body><div {attribute}><p>Some text, and more</div><p>Kept") == "Kept"
 
 
+def test_short_sections_stay():
+    long = [f"Paragraph {k}, with some words, that make it long enough to count as text" for k in range(12)]
+    page = f"<body><section>{''.join(f'<p>{x}</p>' for x in long)}</section><section><h2>End</h2><p>One more, at last</p></section><div><a href=x>Other pages</a></div>"
+    assert pages.main_text(page) == "\n\n".join([*long, "End", "One more, at last"])
+
+
 def test_bpe_equals_the_library():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:

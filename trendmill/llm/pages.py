@@ -2,8 +2,8 @@
 
 The markup becomes a small tree.  Each paragraph passes points for its length and its
 commas to its ancestors, the more the nearer; a container's points are discounted by the
-share of its text that stands in links.  The best container and those of its siblings
-that belong to the text are kept, without the parts that are no article by their element,
+share of its text that stands in links.  The best container and all its siblings that
+aren't mostly links are kept, however short, without the parts that are no article by their element,
 role or class name.
 """
 
@@ -225,8 +225,7 @@ def main_text(page: str) -> str:
     if node is None and best.parent:
         for other in best.parent.children:
             if isinstance(other, Node) and _density(other) < 0.3:
-                if other.name in HEADINGS or other.name in PARAGRAPHS or other.points * (1 - _density(other)) >= top / 5:
-                    kept.add(id(other))
+                kept.add(id(other))
     inside: dict[int, bool] = {}
 
     def belongs(node: Node) -> bool:

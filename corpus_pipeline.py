@@ -14,13 +14,15 @@ from trendmill.config import new_work_dir
 from trendmill.llm import bpe, contamination, jaccard, language, lines
 from trendmill.llm.queries import tokenizer_json
 
-#: Below this probability a text is in none of the known languages.
+#: Below this probability it isn't clear which of the known languages a text is in.
 LEAST_LANGUAGE_SCORE = 0.5
+#: Texts in a known language have nearly all of its labelled texts' mean likelihood; those in a related one about a third.
+LEAST_LANGUAGE_FIT = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set each document's language; texts without letters or in no known language go."""
-    found = language.predict(docs, language.train(docs))
+    found = language.predict(docs, language.train(docs), least_fit=LEAST_LANGUAGE_FIT)
     known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

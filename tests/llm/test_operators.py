@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from trendmill.llm import bpe, chat, contamination, jaccard, language, lines, neighbours, pages, passages, suffixes
 
 DOCS = "doc_id long, text string, extra string"
@@ -167,6 +168,16 @@ def test_language(spark):
     assert {r.lang_pred for r in language.predict(frame, language.train(frame.limit(0))).collect()} == {"und"}
 
 
+def test_texts_in_no_known_language_go(spark):
+    rng = random.Random(7)
+    known = {"en": "the of and that with this from have were which their there would about other".split(), "es": "que los del las por una con para como pero sus este entre cuando muy".split()}
+    rows = [(k, " ".join(rng.choices(known[lang], k=40)), lang) for k, lang in enumerate(["en", "es"] * 30)]
+    strange = ["Это предложение написано на русском языке", "To jest zdanie napisane w innym języku", "これは日本語の文章です", "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300))]
+    rows += [(100 + k, text, None) for k, text in enumerate(strange)] + [(200, "the other 12345678901234567890 would", None)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {k: lang or "en" for k, _, lang in rows if not 100 <= k < 200}
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(3)
     vectors = {k: rng.normal(size=8) for k in range(300)}

@@ -27,11 +27,19 @@ _PIECE_CHARS = 1 << 19
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities by bucket and language, log priors, and the language codes."""
+    """Log probabilities by bucket and language, log priors, and the language codes.
+
+    The probabilities are centred by bucket.  ``base`` has what that took away, over a
+    background of equally likely buckets; ``fits`` and ``spreads`` have the mean and the
+    standard deviation over each language's own texts.
+    """
 
     weights: np.ndarray
     priors: np.ndarray
     languages: tuple[str, ...]
+    base: np.ndarray
+    fits: np.ndarray
+    spreads: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -52,6 +60,11 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashed >> np.uint32(32 - BUCKET_BITS), starts, np.logical_or.reduceat(letter, starts)
 
 
+def _blank() -> int:
+    """Bucket of the n-gram without any letter."""
+    return int(_grams([" "])[0][0])
+
+
 def _batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Row ranges with a bounded number of characters, one text at least."""
     for batch in batches:
@@ -98,21 +111,31 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     documents[column[bucket < 0]] = n[bucket < 0]
     weights = np.log(totals / totals.sum(axis=0)) if languages else totals
     centred = weights - weights.mean(axis=1, keepdims=True) if languages else totals
-    return LanguageModel(centred.astype(np.float32), np.log(documents / max(documents.sum(), 1)), languages)
+    over = weights + np.log(weights.shape[0])
+    lettered = (totals - 0.5) * (np.arange(totals.shape[0]) != _blank())[:, None]
+    fits = (lettered * over).sum(axis=0) / np.maximum(lettered.sum(axis=0), 1)
+    spreads = np.sqrt((lettered * (over - fits) ** 2).sum(axis=0) / np.maximum(lettered.sum(axis=0), 1))
+    base = over.mean(axis=1) if languages else np.zeros(over.shape[0])
+    return LanguageModel(centred.astype(np.float32), np.log(documents / max(documents.sum(), 1)), languages, base, fits, spreads)
 
 
-def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", least_fit: float | None = None) -> DataFrame:
     """The documents with ``lang_pred`` and ``score``, the probability of that language.
 
     A text that is null or has no letter gets ``und`` and score 0, as does every
     text if the model knows no language.  Columns of these two names are replaced.
+
+    The score only compares the known languages.  With ``least_fit``, a text in none of them
+    gets ``und`` too: its n-grams' mean log-likelihood over a background of equally likely ones
+    is below that share of what the language's labelled texts have, by more than chance
+    explains in a text of its length (three standard errors).
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("lang_pred", "score")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known, blank = shared.value, _blank()
         for batch, texts in _batches(batches, text_col):
             langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if known.languages:
@@ -121,6 +144,14 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
                 chance = np.exp(total - total.max(axis=1, keepdims=True))
                 langs[letters] = np.array(known.languages, object)[total.argmax(axis=1)][letters]
                 scores[letters] = (1 / chance.sum(axis=1))[letters]
+                if least_fit is not None:
+                    best, lettered = total.argmax(axis=1), buckets != blank
+                    counts = np.add.reduceat(lettered, starts, dtype=int)
+                    blanks = np.add.reduceat(~lettered, starts, dtype=int)
+                    own = total.max(axis=1) - known.priors[best] - blanks * known.weights[blank, best]
+                    fit = (np.add.reduceat(known.base[buckets] * lettered, starts) + own) / np.maximum(counts, 1)
+                    strange = fit < least_fit * known.fits[best] - 3 * known.spreads[best] / np.sqrt(np.maximum(counts, 1))
+                    langs[strange], scores[strange] = UNKNOWN, 0.0
             columns = [*batch.columns, pa.array(langs, pa.string()), pa.array(scores)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 

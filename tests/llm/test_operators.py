@@ -77,6 +77,46 @@ def test_jaccard_groups(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {k: (len(s), top[k]) for k, s in enumerate(sets)}
 
 
+def test_groups_of_thousands_of_near_copies(spark, monkeypatch):
+    """Each text differs from its group's first in up to four words, so copies are linked by chains of others too."""
+    rng = random.Random(8)
+    monkeypatch.setattr(jaccard, "BLOCK", 100)  # common sketch words are split
+    monkeypatch.setattr(jaccard, "GROUP_BYTES", 1 << 16)
+    starts = [[f"w{rng.randrange(9**6)}" for _ in range(90)] for _ in range(6)]
+    texts = []
+    for k in range(3600):
+        words = list(starts[k % 6])
+        for at in rng.sample(range(90), rng.randint(0, 4)):
+            words[at] = f"x{rng.randrange(9**6)}"
+        texts.append(words)
+    sets = [{tuple(words[k : k + 5]) for k in range(86)} for words in texts]
+    top = list(range(len(texts)))
+
+    def find(k):
+        while top[k] != k:
+            k = top[k]
+        return k
+
+    for a in range(len(sets)):
+        for b in range(a % 6, a, 6):  # texts of different starts share nothing
+            if find(a) != find(b) and 100 * (both := len(sets[a] & sets[b])) >= 75 * (172 - both):
+                low, high = sorted((find(a), find(b)))
+                top[high] = low
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "300k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "2m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        got = jaccard.group_similar(docs(spark, [" ".join(x) for x in texts])).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert {r.doc_id: r.component_id for r in got} == {k: find(k) for k in range(len(texts))}
+
+
 def test_shared_lines(spark):
     a, b = ("a line that is long enough to count %d" % k for k in range(2))
     rows = [f"{a}\n{b}\nown text of the first", f"intro\n{a}\n{b}\nend", "short\nlines", "short\nlines", None, ""]

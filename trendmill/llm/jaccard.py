@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trendmill.config import new_work_dir
 from trendmill.llm.slices import CLAIMS, SLICE_BYTES, answered, claims, dealt, held_elsewhere, ranges_for, repeated, shortened
-from trendmill.llm.textarrays import hashed_words, member, mix, row_parts
+from trendmill.llm.textarrays import hashed_words, member, mix, pieces, row_parts, utf8
 
 #: Bits of a shingle's hash and of a sketch word's key; texts are handled 2**ROW_BITS at a time.
 HASH_BITS, KEY_BITS, ROW_BITS = 46, 40, 18
@@ -38,6 +38,10 @@ MIN_BITS = 9
 ID_SLOTS = 1 << 23
 #: Documents of one sketch word that are compared with each other in one array.
 SMALL_GROUP, PAIRS = 48, 1 << 17
+#: A sketch word of more documents is split: every two blocks of them make a group of their own.
+BLOCK = 1 << 10
+#: Bytes of the candidates that a task compares at a time, and of the texts whose shingles it makes at a time.
+GROUP_BYTES, PART_BYTES = 16 << 20, 1 << 20
 #: Smallest sketch words that a document carries along, so that only the first one that two documents share pairs them.
 LEAST_WORDS = 12
 DESCRIBED = "id long, n_shingles long, digest binary, keys array<long>, parity binary"
@@ -124,8 +128,9 @@ def fold(bits: np.ndarray, size: int) -> np.ndarray:
 
 
 def _parts(table: pa.Table) -> Iterator[pa.Table]:
-    for begin in range(0, table.num_rows, 1 << ROW_BITS):
-        yield table.slice(begin, 1 << ROW_BITS)
+    for begin, end in pieces(utf8(table["text"])[1], PART_BYTES):
+        for first in range(begin, end, 1 << ROW_BITS):
+            yield table.slice(first, min(end - first, 1 << ROW_BITS))
 
 
 def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -198,7 +203,8 @@ class Candidates:
     """Documents that share sketch words, with what is needed to rule out pairs."""
 
     def __init__(self, table: pa.Table, similarity: Fraction):
-        self.key, self.id, self.root, self.size = (table[n].to_numpy() for n in ("key", "id", "root", "n_shingles"))
+        names = ("group", "block", "across", "key", "id", "root", "n_shingles")
+        self.group, self.block, self.across, self.key, self.id, self.root, self.size = (table[n].to_numpy() for n in names)
         self.parity = table["parity"].to_pylist()
         self.up, self.low = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
         lengths = np.array([len(x) for x in self.parity])
@@ -225,6 +231,8 @@ class Candidates:
 
     def possible(self, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of pairs of rows, those in different groups, not paired before, whose parity bits differ little enough, and by how much."""
+        use = ~self.across[one] | (self.block[one] != self.block[two])  # each block is also compared with itself, once
+        one, two = one[use], two[use]
         apart = np.bitwise_count(self.words[one] ^ self.words[two]).sum(axis=1, dtype=np.int64)
         use = (apart * self.low <= (self.size[one] + self.size[two]) * self.up) & (self.root[one] != self.root[two])
         one, two, apart = one[use], two[use], apart[use]
@@ -241,8 +249,8 @@ class Candidates:
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """All possible pairs among the documents of each sketch word."""
-        starts = np.flatnonzero(np.append(True, self.key[1:] != self.key[:-1])[: self.key.size])
-        sizes = np.diff(np.append(starts, self.key.size))
+        starts = np.flatnonzero(np.append(True, self.group[1:] != self.group[:-1])[: self.group.size])
+        sizes = np.diff(np.append(starts, self.group.size))
         for n in np.unique(sizes[(sizes > 1) & (sizes <= SMALL_GROUP)]):
             rows = starts[sizes == n]
             i, j = np.triu_indices(n, 1)
@@ -257,7 +265,7 @@ class Candidates:
                     yield self.possible(np.full(rest.size, k), rest)
 
 
-def _crossing(shared: DataFrame, similarity: Fraction, every: bool) -> DataFrame:
+def _crossing(shared: DataFrame, size: int, similarity: Fraction, every: bool) -> DataFrame:
     """Pairs of different groups among the documents of each sketch word that their parity bits don't rule out.
 
     Unless ``every``, only the closest pair of a document and another group; for the rest there is
@@ -282,25 +290,27 @@ def _crossing(shared: DataFrame, similarity: Fraction, every: bool) -> DataFrame
                     closest[a, root] = min(best, (distance, *pair))
         return pairs | {(a, b, None) for _, a, b in closest.values()}, left
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
+    def search(table: pa.Table) -> pa.Table:
+        found = list(set().union(*pairs_of(table.sort_by([("group", "ascending"), ("id", "ascending")]))))
+        return pa.table({name: pa.array([r[k] for r in found], pa.int64()) for k, name in enumerate(("a", "b", "root"))})
 
-        def found(table: pa.Table) -> pa.RecordBatch:
-            rows = list(set().union(*pairs_of(table))) if table.num_rows else []
-            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(3)], ["a", "b", "root"])
+    # grouping, unlike a repartition, obliges Spark to bring all documents of a sketch word together
+    return _grouped(shared, size).groupBy("bucket").applyInArrow(search, "a long, b long, root long").distinct()
 
-        for batch in batches:
-            held = pa.concat_tables([held, pa.Table.from_batches([batch])]) if held else pa.Table.from_batches([batch])
-            keys = held["key"].to_numpy()
-            last = int(np.searchsorted(keys, keys[-1])) if keys.size else 0  # the last word may go on in the next batch
-            if last:
-                yield found(held.slice(0, last))
-                held = held.slice(last)
-        if held:
-            yield found(held)
 
-    rows = shared.select("key", "id", "root", "n_shingles", "parity", "least").repartition("key").sortWithinPartitions("key", "id")
-    return rows.mapInArrow(search, "a long, b long, root long").distinct()
+def _grouped(shared: DataFrame, size: int) -> DataFrame:
+    """Rows of sketch words with the group they are compared in, dealt into buckets; ``size`` is their bytes together.
+
+    A word of up to ``BLOCK`` documents is one group.  The documents of a more common one are dealt
+    into blocks, and every two blocks make a group, so that no task gets all of them.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    block = F.pmod(F.xxhash64("id", "key"), blocks).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    rows = shared.select("key", "id", "root", "n_shingles", "parity", "least", "n", block.alias("block")).select("*", other.alias("other"))
+    ends = F.least("block", "other"), F.greatest("block", "other")
+    rows = rows.withColumns({"group": F.xxhash64("key", *ends), "across": F.col("block") != F.col("other")})
+    return rows.withColumn("bucket", F.pmod("group", F.lit(size // GROUP_BYTES + 1))).drop("n", "other")
 
 
 def _joined(roots: DataFrame | None, links: DataFrame, folder: str, name: str) -> DataFrame:
@@ -358,13 +368,13 @@ def group_similar(
     up = np.uint64(64 - KEY_BITS)
 
     def send_keys(table: pa.Table) -> pa.Table:
-        keys = [sketcher.rarest(part["text"], counts.value)[3] for part in _parts(table)]
+        keys = [np.zeros(0, np.uint64), *(sketcher.rarest(part["text"], counts.value)[3] for part in _parts(table))]
         return claims(table["slice"][0].as_py(), np.unique(shortened(np.concatenate(keys) << up, ranges)), ranges)
 
     def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
         found = answered(answers)
         parts = [(part, *sketcher.rarest(part["text"], counts.value)) for part in _parts(table)]
-        own = repeated(np.concatenate([p[4] for p in parts]))
+        own = repeated(np.concatenate([np.zeros(0, np.uint64), *(p[4] for p in parts)]))
         out: dict[str, list] = {"n_shingles": [], "digest": [], "keys": [], "parity": []}
         for part, shingles, bounds, texts, keys in parts:
             use = member(shortened(keys << up, ranges), found) | member(keys, own)
@@ -389,7 +399,8 @@ def group_similar(
     known = found.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
     firsts = _stored(known.groupBy("digest").agg(F.min("id").alias("first")), folder, "firsts")
     sets = found.where(F.size("keys") > 0).join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    words = _stored(sets.select("id", F.explode(F.array_distinct("keys")).alias("key")), folder, "words")
+    width = F.octet_length("parity") + 8 * LEAST_WORDS + 64
+    words = _stored(sets.select("id", width.alias("width"), F.explode(F.array_distinct("keys")).alias("key")), folder, "words")
     leads = words.groupBy("key").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
     partners = words.join(leads, "key").where("id != lead").groupBy("id", "lead").count()
     best = partners.groupBy("id").agg(F.max_by("lead", F.struct("count", -F.col("lead"))).alias("lead"))
@@ -402,7 +413,8 @@ def group_similar(
     best = best.select("id", F.explode(F.array(F.struct(F.col("id").alias("doc")), F.struct(F.col("lead").alias("doc")))).alias("one"), "lead")
     best = best.select(F.col("id").alias("key"), F.col("one.doc").alias("id")).join(bits, "id").withColumn("root", F.col("id"))
     best = best.withColumn("least", F.array().cast("array<long>"))  # the keys are no sketch words here
-    pairs = _stored(_crossing(best, share, True).select("a", "b"), folder, "pairs-0")
+    total = sets.agg(2 * F.sum(width)).first()[0] or 0
+    pairs = _stored(_crossing(best.withColumn("n", F.lit(2)), total, share, True).select("a", "b"), folder, "pairs-0")
     roots = _joined(None, linked(pairs, "links-0"), folder, "groups-0")
 
     # sketch words that join different groups; of those with the same documents one is enough
@@ -410,9 +422,13 @@ def group_similar(
     while True:
         placed = words.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         members = F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members")
-        mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), members, F.count("*").alias("n"))
-        mixed = mixed.where("low != high").groupBy("members", "n").agg(F.min("key").alias("key")).select("key")
-        crossing = _stored(_crossing(placed.join(mixed, "key").join(bits, "id"), share, every), folder, f"pairs-{number}")
+        sums = members, F.count("*").alias("n"), F.sum("width").alias("width")
+        mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), *sums)
+        mixed = mixed.where("low != high").groupBy("members", "n").agg(F.min(F.struct("key", "width")).alias("one"))
+        mixed = _stored(mixed.select("one.key", "n", "one.width"), folder, f"mixed-{number}")
+        total = mixed.agg(F.sum(F.col("width") * F.ceil(F.col("n") / BLOCK))).first()[0] or 0
+        shared = placed.drop("width").join(mixed.drop("width"), "key").join(bits, "id")
+        crossing = _stored(_crossing(shared, int(total), share, every), folder, f"pairs-{number}")
         links = linked(crossing.where("b is not null").select("a", "b"), f"links-{number}")
         roots = _joined(roots, links, folder, f"groups-{number}")
         # pairs that were left out matter only if their groups are still apart

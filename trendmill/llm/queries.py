@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.llm import bpe, chat, contamination, jaccard, language, lines, neighbours, pages, passages, suffixes
+from trendmill.llm import bpe, chat, contamination, jaccard, language, lines, neighbours, pages, passages, resampling, secrets, suffixes, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,29 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return jaccard.group_similar(_table(spark, data_dir, "documents"), size=5, similarity="0.75")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each known form, and where they all stand."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        found = secrets.find_secrets(_table(spark, data_dir, "documents"), file.read())
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings, in steps of a 64th, whitened with 16 components."""
+    value = F.col("embedding").cast("array<double>")
+    finite = F.forall(value, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    steps = F.transform(value, lambda c: F.floor(64 * c) + 1_000_000)
+    return whitening.whiten(_table(spark, data_dir, "embeddings").where(finite).select("vec_id", steps.alias("x")), components=16)
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the twentieth of all documents that looks most like the benchmark's texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), share="0.05")

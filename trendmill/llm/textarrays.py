@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 #: White space between words: the space and the control characters from tab to carriage return.
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 #: Odd, so that it has an inverse modulo 2**64.
 _BASE = 0xD1342543DE82EF95
@@ -109,9 +109,12 @@ def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mix((total[ends] - total[starts]) * powers(values.size + 1)[1][starts])
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte of each word and the byte after it; a word never crosses two texts."""
-    inside = ~SPACES[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after it; a word never crosses two texts.
+
+    ``spaces`` says for each byte value whether it parts words.
+    """
+    inside = ~spaces[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -129,7 +132,7 @@ def hashed_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Wor
     for begin, end in pieces(offsets):
         part, own = data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin]
         starts, ends = word_bounds(part, own)
-        hashes.append(spans(_LOWER[part] if lower else part, starts, ends))
+        hashes.append(spans(LOWER[part] if lower else part, starts, ends))
         rows.append(np.searchsorted(own, starts, "right") - 1 + begin)
     row = np.concatenate(rows)
     return Words(np.concatenate(hashes), row, np.searchsorted(row, np.arange(offsets.size - 1)))

@@ -223,18 +223,28 @@ class Candidates:
 
         The smallest word that two documents share is never left out for another with the same documents.
         """
-        out = np.zeros(one.size, bool)
+        out, open_pairs = np.zeros(one.size, bool), np.arange(one.size)
         for k in range(LEAST_WORDS):
-            word = self.least[one, k]
-            out |= (word < self.key[one]) & (self.least[two] == word[:, None]).any(axis=1)
+            word = self.least[one[open_pairs], k]
+            smaller = word < self.key[one[open_pairs]]
+            open_pairs, word = open_pairs[smaller], word[smaller]
+            if not open_pairs.size:
+                break
+            shared = (self.least[two[open_pairs]] == word[:, None]).any(axis=1)
+            out[open_pairs[shared]] = True
+            open_pairs = open_pairs[~shared]
         return out
 
     def possible(self, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of pairs of rows, those in different groups, not paired before, whose parity bits differ little enough, and by how much."""
-        use = ~self.across[one] | (self.block[one] != self.block[two])  # each block is also compared with itself, once
+        use = self.root[one] != self.root[two]
+        one, two = one[use], two[use]
+        sizes = self.size[one], self.size[two]  # sets differ at least by the difference of their sizes
+        use = np.abs(sizes[0] - sizes[1]) * self.low <= (sizes[0] + sizes[1]) * self.up
+        use &= ~self.across[one] | (self.block[one] != self.block[two])  # each block is also compared with itself, once
         one, two = one[use], two[use]
         apart = np.bitwise_count(self.words[one] ^ self.words[two]).sum(axis=1, dtype=np.int64)
-        use = (apart * self.low <= (self.size[one] + self.size[two]) * self.up) & (self.root[one] != self.root[two])
+        use = apart * self.low <= (self.size[one] + self.size[two]) * self.up
         one, two, apart = one[use], two[use], apart[use]
         use = ~self.paired_before(one, two)
         one, two, apart = one[use], two[use], apart[use]
@@ -369,7 +379,8 @@ def group_similar(
 
     def send_keys(table: pa.Table) -> pa.Table:
         keys = [np.zeros(0, np.uint64), *(sketcher.rarest(part["text"], counts.value)[3] for part in _parts(table))]
-        return claims(table["slice"][0].as_py(), np.unique(shortened(np.concatenate(keys) << up, ranges)), ranges)
+        sent = np.sort(shortened(np.concatenate(keys) << up, ranges))
+        return claims(table["slice"][0].as_py(), sent[np.append(True, sent[1:] != sent[:-1])[: sent.size]], ranges)
 
     def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
         found = answered(answers)

@@ -110,11 +110,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         found = secrets.find_secrets(_table(spark, data_dir, "documents"), file.read())
     known = F.filter("secrets", lambda s: s["kind"] != "random")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
 def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:

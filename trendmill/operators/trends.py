@@ -99,28 +99,15 @@ def trending_window(pageviews: DataFrame, target_day: int, window: int = DEFAULT
     return top_k(window_scores(pageviews, target_day, window), k).select(*RESULT_COLUMNS)
 
 
-def rank_windows(
-    pageviews: DataFrame,
-    first_target: int,
-    last_target: int,
-    window: int = DEFAULTS.window_days,
-    k: int = DEFAULTS.top_k,
-    skip: list[int] | None = None,
+def window_changes(
+    daily: DataFrame, first_target: int, last_target: int, window: int = DEFAULTS.window_days, skip: list[int] | None = None
 ) -> DataFrame:
-    """Trailing-window top ``k`` for every target day in ``first_target .. last_target``.
+    """Every daily row once for each target day whose window holds it.
 
-    Daily sums are computed once.  One ``lag`` per page gives each daily row
-    its previous observed day; the row then counts towards each target day
-    whose window holds it, and its delta only where the previous day lies in
-    the same window, so deltas never span a window start.  The sums per page
-    and target need no further shuffle (the rows are already partitioned by
-    page, in day order).  Series are built for the winners only: at most ``k``
-    rows per target day, a calendar-bounded list that is broadcast.  ``skip``
-    lists target days to leave out (for example those with a stored result).
+    Returns ``projectcode, page, target_day, age, views, change``: ``age`` is target day minus day, and
+    ``change`` is taken against the page's previous row where that lies in the same window, so changes
+    never span a window start.  One ``lag`` per page serves all target days, and the rows stay partitioned by page.
     """
-    lo_day = first_target - window
-    rows = pageviews.where(F.col("day").between(lo_day, last_target - 1))
-    daily = daily_views(rows).select(*PAGE_KEY, "day", "views")
     by_page = Window.partitionBy(*PAGE_KEY).orderBy("day")
     lagged = daily.withColumns({"_prev_day": F.lag("day").over(by_page), "_prev_views": F.lag("views").over(by_page)})
     start = F.greatest(F.col("day") + 1, F.lit(first_target))
@@ -129,23 +116,45 @@ def rank_windows(
     if skip:
         fanned = fanned.where(~F.col("target_day").isin(skip))
     in_window = F.col("_prev_day") >= F.col("target_day") - window
-    delta = F.when(
-        in_window, (F.col("views") - F.col("_prev_views")).cast("double") / (F.col("target_day") - F.col("day"))
+    return fanned.select(
+        *PAGE_KEY,
+        "target_day",
+        (F.col("target_day") - F.col("day")).alias("age"),
+        "views",
+        F.when(in_window, F.col("views") - F.col("_prev_views")).alias("change"),
     )
-    sums = fanned.groupBy(*PAGE_KEY, "target_day").agg(
-        F.sum("views").alias("total_views"), F.sum(delta).alias("_growth")
+
+
+def rank_windows(
+    pageviews: DataFrame,
+    first_target: int,
+    last_target: int,
+    window: int = DEFAULTS.window_days,
+    k: int = DEFAULTS.top_k,
+    skip: list[int] | None = None,
+) -> DataFrame:
+    """Trailing-window top ``k`` for every target day in ``first_target .. last_target``.
+
+    Daily sums are computed once, and :func:`window_changes` shares them among the target
+    days.  Series are built for the winners only: at most ``k`` rows per target day, a
+    calendar-bounded list that is broadcast, so the second scan shuffles the winners' rows
+    and no others.  ``skip`` lists target days to leave out (for example those with a stored result).
+    """
+    rows = pageviews.where(F.col("day").between(first_target - window, last_target - 1))
+    daily = daily_views(rows).select(*PAGE_KEY, "day", "views")
+    changes = window_changes(daily, first_target, last_target, window, skip)
+    sums = changes.groupBy(*PAGE_KEY, "target_day").agg(
+        F.sum("views").alias("total_views"), F.sum(F.col("change").cast("double") / F.col("age")).alias("_growth")
     )
     scored = sums.withColumn("score", trend_score("_growth", "total_views")).drop("_growth")
     winners = top_k_per(scored, ["target_day"], k)
+    own = ["target_day", "rank", *PAGE_KEY, "total_views", "score"]
     offset = F.col("day") - (F.col("target_day") - window)
-    inside = daily.join(F.broadcast(winners), list(PAGE_KEY)).where((offset >= 0) & (offset < window))
-    slots = [F.sum(F.when(offset == j, F.col("views"))).alias(f"_d{j}") for j in range(window)]
+    inside = rows.join(F.broadcast(winners), list(PAGE_KEY)).where((offset >= 0) & (offset < window))
+    hourly = inside.groupBy(*own, offset.alias("_slot"), "hour").agg(F.max("views").alias("views"))
+    slots = [F.sum(F.when(F.col("_slot") == j, F.col("views"))).alias(f"_d{j}") for j in range(window)]
     series = dense_series(F.array(*[f"_d{j}" for j in range(window)]))
-    return (
-        inside.groupBy("target_day", "rank", *PAGE_KEY, "total_views", "score")
-        .agg(*slots)
-        .select("target_day", *RESULT_COLUMNS[:-1], series.alias("series"))
-    )
+    return hourly.groupBy(*own).agg(*slots).select("target_day", *RESULT_COLUMNS[:-1], series.alias("series"))
 
 
 def project_leaders(pageviews: DataFrame, day: int, k: int = 3) -> DataFrame:

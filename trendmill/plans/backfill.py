@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.config import DEFAULTS, new_work_dir
-from trendmill.operators import trends
+from trendmill.operators import trends, winners
 from trendmill.sources import results
 from trendmill.sources.tables import read_table
 
@@ -73,6 +73,12 @@ def backfill_30d(
     return results.gather_series(stored, window, WINDOW_PREFIX).select("target_day", *trends.RESULT_COLUMNS)
 
 
+def stored_rankings(days: DataFrame, windows: DataFrame) -> DataFrame:
+    """One-day (``period`` 0) and trailing-window (1) rankings in one table."""
+    both = days.withColumn("period", F.lit(0)).unionByName(windows.withColumn("period", F.lit(1)))
+    return both.select("period", "target_day", *trends.RESULT_COLUMNS)
+
+
 def write_trend_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every day's one-day ranking as CSV (``h00..h23`` columns) and read it back."""
     root = out_dir or f"{new_work_dir(spark, 'results')}/24h"
@@ -98,3 +104,13 @@ def rank_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def trend_persistence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How long pages stay in the daily one-day top ten."""
     return trends.trend_persistence(backfill_24h(spark, data_dir, out_dir))
+
+
+def trend_companions(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """The pages that rose with each one-day winner hour by hour, to show which event is behind a trend."""
+    return winners.companions(_pageviews(spark, data_dir), backfill_24h(spark, data_dir, out_dir), k)
+
+
+def trend_aftermath(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What became of each one-day winner: its views before and after its day, and how soon they halved."""
+    return winners.aftermath(_pageviews(spark, data_dir), backfill_24h(spark, data_dir, out_dir))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.config import DEFAULTS, new_work_dir
 from trendmill.operators import report, trends
-from trendmill.plans.backfill import backfill_24h
+from trendmill.plans.backfill import backfill_24h, backfill_30d, stored_rankings
+from trendmill.sources.archive import ReportArchive
 from trendmill.sources.tables import DataFolder
 
 
@@ -37,8 +40,10 @@ def request_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.request_windows(DataFolder(spark, data_dir).report_requests)
 
 
-def _answerable(spark: SparkSession, data_dir: str, window: int = DEFAULTS.window_days) -> tuple[DataFrame, list[int], list[int]]:
-    """Requests with the reason why one gets no answer, and the days asked for by period that have data.
+def _answerable(
+    spark: SparkSession, data_dir: str, window: int = DEFAULTS.window_days
+) -> tuple[DataFrame, dict[int, list[int]], int]:
+    """Requests with the reason why one gets no answer, the days asked for by period that have data, and the last loaded day.
 
     A day has data for period 0 if it is loaded, for period 1 if any day of its
     window is; both lists are bounded by the loaded days.
@@ -51,30 +56,78 @@ def _answerable(spark: SparkSession, data_dir: str, window: int = DEFAULTS.windo
     reason = F.coalesce(F.col("reason"), F.when(F.col("_data").isNull(), F.lit("no data")))
     requests = checked.select("request_id", "period", "target_day", reason.alias("reason"))
     asked = requests.where(F.col("reason").isNull()).select("period", "target_day").distinct().collect()
-    short, long = (sorted(r.target_day for r in asked if r.period == p) for p in (0, 1))
-    return requests, short, long
+    return requests, {p: sorted(r.target_day for r in asked if r.period == p) for p in (0, 1)}, max(loaded, default=-1)
+
+
+def publish_rankings(rankings: DataFrame, summaries: DataFrame, archive: ReportArchive) -> None:
+    """Turn rankings (with ``period`` and ``target_day``) into reports and store them.
+
+    The rankings are read twice, for the summaries' titles and for the reports, so pass stored ones.
+    """
+    archive.publish(report.with_summaries(report.with_labels(rankings), summaries))
+
+
+def report_archive(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, results_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
+    """Publish the report of every target day, for one day (period 0) and the trailing window (period 1).
 
+    Rankings come from the stored results under ``results_dir``, which are completed first.  Reports
+    already in the archive stay as they are unless ``refresh``.  Returns the whole archive.
+    """
+    work = new_work_dir(spark, "archive")
+    archive = ReportArchive(spark, archive_dir or f"{work}/reports")
+    results_dir = results_dir or f"{work}/results"
+    rankings = stored_rankings(
+        backfill_24h(spark, data_dir, f"{results_dir}/24h", refresh), backfill_30d(spark, data_dir, f"{results_dir}/30d", refresh)
+    )
+    known = [] if refresh else sorted(archive.published())
+    if known:
+        done = spark.createDataFrame(known, "period int, target_day int")
+        rankings = rankings.join(F.broadcast(done), ["period", "target_day"], "left_anti")  # two rows per loaded day
+    publish_rankings(rankings, DataFolder(spark, data_dir).summaries, archive)
+    return archive.read()
 
-def trend_report(spark: SparkSession, data_dir: str, k: int = DEFAULTS.top_k) -> DataFrame:
+
+def trend_report(spark: SparkSession, data_dir: str, k: int = DEFAULTS.top_k, archive_dir: str | None = None) -> DataFrame:
     """Ranked winners for each valid report request, with label, summary and series.
 
-    Only target days that requests ask for and that have data are ranked.  The
-    rankings are stored once, then read for the summaries' titles and for the answers.
+    Answers come from the archive of finished reports.  Only days asked for that it doesn't hold yet
+    are ranked, and their reports are published there.  Windows that aren't fully loaded change with
+    later loads: they are answered too, but never published.
     """
-    requests, short, long = _answerable(spark, data_dir)
+    requests, asked, last = _answerable(spark, data_dir)
+    work = new_work_dir(spark, "report")
+    archive = ReportArchive(spark, archive_dir or f"{work}/reports")
+    window, known = DEFAULTS.window_days, archive.published()
+    full = {0: asked[0], 1: [d for d in asked[1] if window <= d <= last + 1]}
+    part = {1: [d for d in asked[1] if d not in set(full[1])]}
+    _rank_and_publish(spark, data_dir, {p: [d for d in days if (p, d) not in known] for p, days in full.items()}, archive, k)
+    answers = archive.read(full)
+    if part[1]:
+        partial = ReportArchive(spark, f"{work}/partial")
+        _rank_and_publish(spark, data_dir, part, partial, k)
+        answers = answers.unionByName(partial.read())
+    # at most ``k`` rows per loaded day and period, however many requests ask for one date
+    found = requests.where(F.col("reason").isNull()).join(F.broadcast(answers), ["period", "target_day"])
+    return found.select("request_id", "rank", "label", "summary", "total_views", "series")
+
+
+def _rank_and_publish(spark: SparkSession, data_dir: str, wanted: dict[int, list[int]], archive: ReportArchive, k: int) -> None:
+    """Rank the listed target days of each period and store their reports."""
     t = DataFolder(spark, data_dir)
-    columns = ["period", "target_day", *trends.RESULT_COLUMNS]
-    root = f"{new_work_dir(spark, 'report')}/rankings"
-    rankings = trends.rank_days(t.pageviews, k, days=short).withColumn("period", F.lit(0)).select(*columns)
-    if long:
+    found = []
+    if wanted.get(0):
+        found.append(trends.rank_days(t.pageviews, k, days=wanted[0]).withColumn("period", F.lit(0)))
+    if long := wanted.get(1):
         skip = sorted(set(range(long[0], long[-1] + 1)) - set(long))
         windows = trends.rank_windows(t.pageviews, long[0], long[-1], DEFAULTS.window_days, k, skip=skip)
-        rankings = rankings.unionByName(windows.withColumn("period", F.lit(1)).select(*columns))
-    rankings.write.parquet(root)
-    enriched = report.with_summaries(report.with_labels(spark.read.parquet(root)), t.summaries)
-    # at most ``k`` rows per loaded day and period, however many requests ask for one date
-    answers = requests.where(F.col("reason").isNull()).join(F.broadcast(enriched), ["period", "target_day"])
-    return answers.select("request_id", "rank", "label", "summary", "total_views", "series")
+        found.append(windows.withColumn("period", F.lit(1)))
+    if not found:
+        return
+    rankings = f"{new_work_dir(spark, 'report')}/rankings"
+    reduce(DataFrame.unionByName, found).write.parquet(rankings)
+    publish_rankings(spark.read.parquet(rankings), t.summaries, archive)
 
 
 def report_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

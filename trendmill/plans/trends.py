@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.config import DEFAULTS, new_work_dir
-from trendmill.operators import explore, trends
+from trendmill.config import DEFAULTS, PAGE_KEY, new_work_dir
+from trendmill.operators import explore, trends, weighting
+from trendmill.operators.pageday import daily_views
 from trendmill.sources import results
 from trendmill.sources.tables import read_table
 
@@ -84,3 +85,20 @@ def watched_trends(
     daily = trends.rank_days(followed, k).withColumn("period", F.lit(0))
     windows = trends.rank_windows(followed, window, window if last is None else last + 1, window, k).withColumn("period", F.lit(1))
     return daily.unionByName(windows).select("period", "target_day", *trends.RESULT_COLUMNS)
+
+
+def trending_weighted(
+    spark: SparkSession, data_dir: str, weights: DataFrame | None = None, window: int = DEFAULTS.window_days, k: int = DEFAULTS.top_k
+) -> DataFrame:
+    """Rank every day (period 0) and every full window (period 1) under several weightings at once.
+
+    ``weights`` has ``weighting, age, coef`` (see :mod:`trendmill.operators.weighting`).  By default
+    ``recent`` gives the standard rankings, and ``even`` shows what they would be if old changes counted as much as new ones.
+    """
+    pageviews = _pageviews(spark, data_dir)
+    weights = weights if weights is not None else weighting.standard_weights(spark, window)
+    last = pageviews.agg(F.max("day")).first()[0]
+    by_day = trends.window_changes(daily_views(pageviews).select(*PAGE_KEY, "day", "views"), window, window if last is None else last + 1, window)
+    days = weighting.rank_weighted(weighting.hour_changes(pageviews), weights, k).withColumn("period", F.lit(0))
+    windows = weighting.rank_weighted(by_day, weights, k).withColumn("period", F.lit(1))
+    return days.unionByName(windows).select("weighting", "period", "target_day", "rank", *PAGE_KEY, "total_views", "score")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.config import new_work_dir
-from trendmill.llm.slices import CLAIMS, SLICE_BYTES, answered, claims, dealt, held_elsewhere, ranges_for, repeated, shortened
+from trendmill.llm.slices import CLAIMS, answered, claims, dealt, held_elsewhere, ranges_for, repeated, shortened
 from trendmill.llm.textarrays import hashed_words, member, mix, pieces, row_parts, utf8
 
 #: Bits of a shingle's hash and of a sketch word's key; texts are handled 2**ROW_BITS at a time.
@@ -41,9 +41,11 @@ SMALL_GROUP, PAIRS = 48, 1 << 17
 #: A sketch word of more documents is split: every two blocks of them make a group of their own.
 BLOCK = 1 << 10
 #: Bytes of the candidates that a task compares at a time, and of the texts whose shingles it makes at a time.
-GROUP_BYTES, PART_BYTES = 16 << 20, 1 << 20
+GROUP_BYTES, PART_BYTES = 4 << 20, 1 << 20
 #: Smallest sketch words that a document carries along, so that only the first one that two documents share pairs them.
 LEAST_WORDS = 12
+#: Text bytes of a slice: two thirds of the usual size, as shingles and sketch words are held together.
+SLICE_BYTES = 4 << 20
 DESCRIBED = "id long, n_shingles long, digest binary, keys array<long>, parity binary"
 
 

@@ -129,6 +129,11 @@ def fold(bits: np.ndarray, size: int) -> np.ndarray:
     return bits
 
 
+def give_back() -> None:
+    """Return memory that Arrow has freed to the system; else a worker keeps it, also for later tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def _parts(table: pa.Table) -> Iterator[pa.Table]:
     for begin, end in pieces(utf8(table["text"])[1], PART_BYTES):
         for first in range(begin, end, 1 << ROW_BITS):
@@ -150,6 +155,7 @@ def _word_counts(rows: DataFrame, sketcher: Sketcher) -> np.ndarray:
             for part in _parts(pa.Table.from_batches([batch])):
                 keys = np.concatenate([k for _, k in sketcher.words(*shingle_sets(part["text"], sketcher.size))])
                 total += np.bincount((keys >> np.uint64(KEY_BITS - SLOT_BITS)).astype(np.int64), minlength=total.size)
+            give_back()
         parts = [r.tobytes() for r in np.split(total, 16)]
         yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int64()), pa.array(parts, pa.binary())], ["part", "counts"])
 
@@ -181,6 +187,7 @@ def _sets(rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
                 shingles, bounds = shingle_sets(part["text"], size)
                 sets = [shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([part["id"].combine_chunks(), pa.array(sets[: part.num_rows], pa.binary())], ["id", "shingles"])
+            give_back()
 
     return rows.where("id is not null").select("id", "text", slot.alias("slot")).mapInArrow(read, "id long, shingles binary").dropDuplicates(["id"])
 
@@ -196,6 +203,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
                 both = int(np.count_nonzero(member(one, two)))
                 linked.append(both * similarity.denominator >= (one.size + two.size - both) * similarity.numerator)
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            give_back()
 
     one, two = (sets.select(F.col("id").alias(i), F.col("shingles").alias(s)) for i, s in (("a", "first"), ("b", "second")))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "first", "second").mapInArrow(compare, "a long, b long")
@@ -303,6 +311,7 @@ def _crossing(shared: DataFrame, size: int, similarity: Fraction, every: bool) -
         return pairs | {(a, b, None) for _, a, b in closest.values()}, left
 
     def search(table: pa.Table) -> pa.Table:
+        give_back()
         found = list(set().union(*pairs_of(table.sort_by([("group", "ascending"), ("id", "ascending")]))))
         return pa.table({name: pa.array([r[k] for r in found], pa.int64()) for k, name in enumerate(("a", "b", "root"))})
 
@@ -380,11 +389,13 @@ def group_similar(
     up = np.uint64(64 - KEY_BITS)
 
     def send_keys(table: pa.Table) -> pa.Table:
+        give_back()
         keys = [np.zeros(0, np.uint64), *(sketcher.rarest(part["text"], counts.value)[3] for part in _parts(table))]
         sent = np.sort(shortened(np.concatenate(keys) << up, ranges))
         return claims(table["slice"][0].as_py(), sent[np.append(True, sent[1:] != sent[:-1])[: sent.size]], ranges)
 
     def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
+        give_back()
         found = answered(answers)
         parts = [(part, *sketcher.rarest(part["text"], counts.value)) for part in _parts(table)]
         own = repeated(np.concatenate([np.zeros(0, np.uint64), *(p[4] for p in parts)]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from urllib.parse import quote
 
@@ -12,7 +13,7 @@ from trendmill.config import DEFAULTS, new_work_dir
 from trendmill.functions import dates
 from trendmill.operators import audit, loading
 from trendmill.sources import dumps, files
-from trendmill.sources.store import FactTable, collapse_keys
+from trendmill.sources.store import FactTable, collapse_keys, in_hours
 from trendmill.sources.tables import DataFolder, conform, found_files
 
 
@@ -54,13 +55,13 @@ def write_rejects(lines: DataFrame, overrides: DataFrame, rejects_dir: str) -> N
     Each file's rejects replace its earlier ones, also when it has none any more.
     """
     spark = lines.sparkSession
-    named = lambda rows: rows.withColumn("file_name", dates.file_name("path"))
-    bad = named(loading.rejects(lines, overrides))
+    name = dates.file_name("path")
+    bad = loading.rejects(lines, overrides).withColumn("file_name", name)
     stale = []
     if found_files(spark.read.parquet, rejects_dir):
         # only files that had rejects before and have none now come to the driver
         old = spark.read.parquet(rejects_dir).select(F.col("file_name").cast("string")).distinct()
-        read = named(loading.source_lines(lines, overrides).select("path").distinct()).select("file_name")
+        read = loading.source_lines(lines, overrides).select("path").distinct().select(name.alias("file_name"))
         stale = old.join(read, "file_name", "left_semi").join(bad.select("file_name"), "file_name", "left_anti").collect()
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(rejects_dir)
     for row in stale:
@@ -115,7 +116,7 @@ def ingest_files(
     return FactTable(spark, table_dir).read().where(F.col("day").isin(days))
 
 
-def _seed_table(spark: SparkSession, pageviews: DataFrame, table_dir: str) -> FactTable:
+def open_table(spark: SparkSession, pageviews: DataFrame, table_dir: str) -> FactTable:
     table = FactTable(spark, table_dir)
     if not table.exists():
         table.replace(collapse_keys(pageviews))
@@ -131,11 +132,29 @@ def upsert_pageviews(spark: SparkSession, data_dir: str, table_dir: str | None =
     """
     t = DataFolder(spark, data_dir)
     work = new_work_dir(spark, "upsert")
-    table = _seed_table(spark, t.pageviews, table_dir or f"{work}/pageviews")
+    table = open_table(spark, t.pageviews, table_dir or f"{work}/pageviews")
     table.merge(loading.ingest_rows(t.dump_lines, t.file_overrides))
     return table.read()
 
 
+def append_pageviews(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Append the dump rows of hours that the fact table doesn't have yet, without a merge.
+
+    The table starts as a copy of the data folder's, repeated rows included, unless ``table_dir``
+    already holds one.  No stored file is touched.  An hour with any stored row gets none, so a
+    second run adds nothing; reloads of such hours are for :func:`upsert_pageviews`.  Returns the whole table.
+    """
+    t = DataFolder(spark, data_dir)
+    table = FactTable(spark, table_dir or f"{new_work_dir(spark, 'append')}/pageviews")
+    if not table.exists():
+        table.replace(t.pageviews)
+    hours = {(r.day, r.hour) for r in loading.file_days(t.dump_lines, t.file_overrides).select("day", "hour").distinct().collect()}
+    new = hours - table.stored_hours(sorted({day for day, _ in hours}))
+    if new:
+        table.append(in_hours(loading.ingest_rows(t.dump_lines, t.file_overrides), new))
+    return table.read()
+
+
 def compact_pageviews(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Rewrite the fact table without repeated keys, partitioned by day, in one write."""
     t = DataFolder(spark, data_dir)
@@ -144,6 +163,14 @@ def compact_pageviews(spark: SparkSession, data_dir: str, table_dir: str | None
     return table.read()
 
 
+def open_log(loaded: DataFrame, log_dir: str) -> Callable[[], DataFrame]:
+    """Read the load log at ``log_dir``, which starts as a copy of ``loaded``; call again for its present state."""
+    spark = loaded.sparkSession
+    if not found_files(spark.read.schema("file_name string").parquet, log_dir):
+        loaded.write.mode("overwrite").parquet(log_dir)
+    return lambda: conform(spark.read.parquet(log_dir), "loaded_files")
+
+
 def ingest_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -154,21 +181,18 @@ def ingest_incremental(
     """Resume loading: load the pending dump files in batches, recording each batch.
 
     The table and load log start as copies of the data folder's when the given
-    folders are empty.  Each batch merges its files' rows, then appends the
+    folders are empty.  Each batch stores its files' rows, then appends the
     file names to the log, so a stopped run resumes with the unrecorded files
-    and a run with nothing pending changes nothing.  Returns the whole table.
+    and a run with nothing pending changes nothing.  Hours that are new to the
+    table are appended; only days with reloaded hours are merged and rewritten.
+    Returns the whole table.
     """
     t = DataFolder(spark, data_dir)
     work = new_work_dir(spark, "incremental")
-    table = _seed_table(spark, t.pageviews, table_dir or f"{work}/pageviews")
+    table = open_table(spark, t.pageviews, table_dir or f"{work}/pageviews")
     log_dir = log_dir or f"{work}/loaded_files"
     rejects_dir = f"{log_dir.rstrip('/')}_rejects"
-    if not FactTable(spark, log_dir).exists():
-        t.loaded_files.write.mode("overwrite").parquet(log_dir)
-
-    def log() -> DataFrame:
-        return conform(spark.read.parquet(log_dir), "loaded_files")
-
+    log = open_log(t.loaded_files, log_dir)
     pending = files.pending_files(t.dump_files, t.file_overrides, log())
     todo = pending.select("file_name", "day", "hour").orderBy("day", "hour", "file_name").collect()
     if not todo:
@@ -181,12 +205,15 @@ def ingest_incremental(
     fresh = FactTable(spark, f"{work}/fresh")
     fresh.replace(loading.ingest_rows(lines, t.file_overrides))
     next_batch = (log().agg(F.max("batch_id")).first()[0] or 0) + 1
+    stored, complete = table.stored_hours(sorted({r.day for r in todo})), set()
     for start in range(0, len(todo), batch_files):
         batch = todo[start : start + batch_files]
-        hours = spark.createDataFrame(sorted({(r.day, r.hour) for r in batch}), "day int, hour int")
-        days = sorted({r.day for r in batch})
-        rows = fresh.read().where(F.col("day").isin(days)).join(hours, ["day", "hour"], "left_semi")
-        table.merge(rows, days=days)
+        hours = {(r.day, r.hour) for r in batch} - complete
+        if hours - stored:
+            table.append(in_hours(fresh.read(), hours - stored))
+        if reloaded := hours & stored:
+            table.merge(in_hours(fresh.read(), reloaded), days=sorted({day for day, _ in reloaded}))
+        complete |= hours  # also with the rows of other files for the same hour
         stamp = datetime.now().replace(microsecond=0)
         entries = spark.createDataFrame(
             [(r.file_name, next_batch, stamp) for r in batch],

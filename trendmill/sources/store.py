@@ -40,6 +40,12 @@ def merge_rows(stored: DataFrame, new: DataFrame, prefer_new: bool = True) -> Da
     )
 
 
+def in_hours(rows: DataFrame, hours: set[tuple[int, int]]) -> DataFrame:
+    """The rows of the given days and hours, a list that the calendar bounds."""
+    days, number = sorted({day for day, _ in hours}), F.col("day") * 24 + F.col("hour")
+    return rows.where(F.col("day").isin(days) & number.isin(sorted(24 * day + hour for day, hour in hours)))
+
+
 FACT_SCHEMA = "projectcode string, page string, views bigint, hour int, day int"
 
 
@@ -77,6 +83,18 @@ class FactTable:
         )
         self._exists = True
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files; no stored row is read or rewritten."""
+        rows.select(*FACT_COLUMNS).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path)
+        self._exists = True
+
+    def stored_hours(self, days: list[int]) -> set[tuple[int, int]]:
+        """Day and hour of every hour with a row among ``days``: at most 24 a day."""
+        if not self.exists():
+            return set()
+        rows = self.read().where(F.col("day").isin(days)).select("day", "hour").distinct()
+        return {(r.day, r.hour) for r in rows.collect()}
+
     def merge(self, new: DataFrame, days: list[int] | None = None, prefer_new: bool = True) -> list[int]:
         """Merge ``new`` rows by key, rewriting only the days they touch.
 

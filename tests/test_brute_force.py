@@ -12,7 +12,7 @@ from urllib.parse import unquote
 import duckdb
 import pytest
 
-from trendmill.operators import patterns
+from trendmill.operators import patterns, sketches
 from trendmill.plans import explore, ingest, report, trends
 
 FOLDERS = ["sf0.001", "odd"]
@@ -168,6 +168,29 @@ def test_forecast_continues_a_straight_line_and_covers_every_page(spark):
     assert got["old"].forecast == pytest.approx(7) and got["old"].days_used == 1
 
 
+def test_forecast_of_an_old_rise_stays_near_the_last_views(spark):
+    rows = [("en", "gone", 10, 0, 3), ("en", "gone", 100, 1, 3), ("en", "back", 10, 87, 3), ("en", "back", 100, 88, 3), ("en", "now", 5, 89, 3)]
+    got = {r.page: r.forecast for r in patterns.views_forecast(made(spark, rows)).collect()}
+    assert got["gone"] == pytest.approx(100) and got["back"] == pytest.approx(145)
+
+
+def test_heavy_hitters_within_bounds_when_pages_outnumber_the_counters(spark):
+    # 40 counters a day for 3,000 pages in several tasks: the summaries must drop most pages
+    rows = [("en", f"P{p}", 1 + 60_000 // (1 + p) ** 2 + 7 * d, d, h) for d in (0, 1) for p in range(3000) for h in (1, 2)]
+    rows += [("en", "P0", 9, 0, 1)]  # a repeated key counts once, with its largest views
+    totals, views = defaultdict(int), defaultdict(int)
+    for (_, page, day, _), v in keys_max([(p, t, v, d, h) for p, t, v, d, h in rows]).items():
+        totals[day] += v
+        views[day, page] += v
+    found = sketches.heavy_hitters(made(spark, rows).repartition(5), min_share=0.1).collect()
+    got = {(r.day, r.page): r.views for r in found}
+    assert len(got) == len(found) and got
+    assert {k for k, v in views.items() if v >= 0.1 * totals[k[0]]} <= set(got)
+    for key, estimate in got.items():
+        assert views[key] >= 0.075 * totals[key[0]]
+        assert 0 <= views[key] - estimate <= 0.025 * totals[key[0]]
+
+
 def test_a_spike_scores_highest_and_every_hour_has_a_score(spark):
     rows = [("en", "a", 50 + d % 3, d, h) for d in range(4) for h in (1, 2)] + [("en", "a", 500, 4, 1), ("en", "one", 9, 0, 0)]
     got = patterns.anomaly_hours(made(spark, rows)).collect()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+import os
+
 import pytest
 
 from trendmill.plans import backfill, ingest, nightly
@@ -107,3 +110,19 @@ def test_backfill_skips_stored_days_unless_told_to_refresh(spark, folder):
 )
 def test_affected_windows(changed, before, newest, expected):
     assert nightly.affected_windows(changed, before, newest, window=3) == expected
+
+
+def test_dump_files_are_read_once(spark, tmp_dir, monkeypatch):
+    path = f"{tmp_dir}/{dump(33, 7)}"
+    with gzip.open(path, "wt") as f:
+        f.write("en A 50 1\nen A 60 1\nen Low 2 1\nbroken\n")
+    write_rejects = ingest.write_rejects
+
+    def without_the_file(*args):
+        os.remove(path)  # whatever reads it again now fails
+        write_rejects(*args)
+
+    monkeypatch.setattr(ingest, "write_rejects", without_the_file)
+    got = rows(ingest.ingest_files(spark, [path], f"{tmp_dir}/facts", f"{tmp_dir}/rejects"))
+    assert got == [("en", "A", 60, 33, 7)]
+    assert [r.line for r in spark.read.parquet(f"{tmp_dir}/rejects").collect()] == ["broken"]

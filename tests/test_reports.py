@@ -106,3 +106,20 @@ def test_recent_weights_give_the_standard_rankings(spark, folder):
     scores = {key(r): r.score for r in standard}
     assert {key(r) for r in weighted} == set(scores)
     assert all(scores[key(r)] == (r.score if r.score is None else pytest.approx(r.score)) for r in weighted)
+
+
+def test_weekly_reports_hold_the_ranking_of_the_week_before(spark, folder):
+    got = report.weekly_report(spark, folder).collect()
+    assert {r.request_id for r in got} == {1, 2, 3, 4}
+    for request, day in ((1, 29), (2, 33), (3, 35), (4, 29)):
+        own = sorted((r["rank"], r.total_views, r.series) for r in got if r.request_id == request)
+        assert own == [(r["rank"], r.total_views, r.series) for r in trends.trending_7d(spark, folder, day).collect()]
+    assert {(r.label, r.summary) for r in got} == {("Rising é (en)", "One. Two!"), ("Short (de)", "no sum up")}
+
+
+def test_no_weekly_report_without_a_date_or_rows(spark, folder):
+    asked = [(1, "31/2/2011", 0), (2, None, 1), (3, "1/1/2030", None), (4, "1/1/2011", 0)]
+    requests = spark.createDataFrame(asked, "request_id bigint, day string, period int")
+    requests = requests.selectExpr("*", "timestamp_ntz'2011-04-01 00:00:00' AS requested_at")
+    requests.write.mode("overwrite").parquet(f"{folder}/report_requests.parquet")
+    assert report.weekly_report(spark, folder).collect() == []

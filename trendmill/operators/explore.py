@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trendmill.config import PAGE_KEY
 from trendmill.functions import dates
 from trendmill.operators.pageday import HOURS, daily_views, distinct_keys, hour_matrix
+from trendmill.operators.trends import top_k_per
 from trendmill.sources.store import FACT_COLUMNS
 
 
@@ -127,6 +128,30 @@ def daily_delta(pageviews: DataFrame) -> DataFrame:
     return daily.select(*PAGE_KEY, "day", "views", (F.col("views") - F.lag("views").over(w)).alias("diff"))
 
 
+def traffic_drivers(pageviews: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` pages of each project whose views changed most since the last loaded day before.
+
+    Every page-day counts for its own day and, as previous views, for the next loaded one, so pages
+    that appear or vanish need no outer join.  ``project_change`` is over all pages of the project.
+    """
+    daily = daily_views(pageviews).select(*PAGE_KEY, "day", "views")
+    days = pageviews.select("day").distinct()  # one row per loaded day
+    order = Window.orderBy("day")
+    days = days.select("day", F.lag("day").over(order).alias("previous_day"), F.lead("day").over(order).alias("next_day"))
+    none = F.lit(0).cast("bigint")
+    now = F.struct("day", "previous_day", "views", none.alias("previous_views"))
+    later = F.struct(F.col("next_day").alias("day"), F.col("day").alias("previous_day"), none.alias("views"), F.col("views").alias("previous_views"))
+    counted = daily.join(F.broadcast(days), "day").select(*PAGE_KEY, F.inline(F.array(now, later)))
+    counted = counted.where(F.col("day").isNotNull() & F.col("previous_day").isNotNull())
+    pages = counted.groupBy(*PAGE_KEY, "day", "previous_day").agg(F.sum("previous_views").alias("previous_views"), F.sum("views").alias("views"))
+    pages = pages.withColumn("change", F.col("views") - F.col("previous_views"))
+    projects = pages.groupBy("projectcode", "day").agg(F.sum("change").alias("project_change"))
+    drivers = top_k_per(pages.where("change != 0"), ["day", "projectcode"], k, [F.desc(F.abs("change")), F.asc("page")])
+    return drivers.join(projects, ["projectcode", "day"]).select(
+        "day", "projectcode", "rank", "page", "previous_day", "previous_views", "views", "change", "project_change"
+    )
+
+
 def hourly_delta(pageviews: DataFrame) -> DataFrame:
     """Each key's change against the page's previous hour with a row on the same day,
     its recency weight ``1 / (24 - hour)`` and weighted delta.

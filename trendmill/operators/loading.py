@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.config import DEFAULTS
+from trendmill.functions import dates
 from trendmill.sources import dumps
 from trendmill.sources.store import FACT_COLUMNS, collapse_keys
 
@@ -48,6 +49,19 @@ def rejects(lines: DataFrame, overrides: DataFrame) -> DataFrame:
     return dumps.dump_rejects(source_lines(lines, overrides))
 
 
+def split_lines(lines: DataFrame, overrides: DataFrame, threshold: int = DEFAULTS.threshold) -> DataFrame:
+    """The lines that a load keeps, as fact rows, and those that do not parse, from one parse.
+
+    ``valid`` tells them apart; rejects have ``path`` and ``line``, the others the fact columns.
+    """
+    parsed = dumps.parse_lines(source_lines(lines, overrides))
+    day, hour = dates.dump_day_hour(dates.file_name("path"))
+    parsed = parsed.withColumns({"day": day, "hour": hour})
+    kept = F.col("day").isNotNull() & (F.col("views") > threshold) & main_site()
+    source = [F.when(~F.col("valid"), F.col(c)).alias(c) for c in ("path", "line")]
+    return parsed.where(~F.col("valid") | kept).select(*source, *FACT_COLUMNS, "valid")
+
+
 VIEW_BANDS = [("1", 1, 1), ("2", 2, 2), ("3", 3, 3), ("4", 4, 4), ("5-9", 5, 9), ("10-99", 10, 99), ("100+", 100, None)]
 
 
@@ -78,8 +92,6 @@ def bytes_per_view(lines: DataFrame) -> DataFrame:
 
 def file_days(lines: DataFrame, overrides: DataFrame) -> DataFrame:
     """``file_name, day, hour`` of the files a load reads (exact names, real dates)."""
-    from trendmill.functions import dates
-
     src = source_lines(lines, overrides).select("path").distinct()
     name = dates.file_name("path")
     day, hour = dates.dump_day_hour(name)

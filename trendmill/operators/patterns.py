@@ -41,7 +41,9 @@ def views_forecast(pageviews: DataFrame, half_life: float = 14.0) -> DataFrame:
     """Forecast each page's views for the day after the last loaded day.
 
     A least-squares line over all the page's daily views, in which a day counts half
-    as much as one ``half_life`` days later; fitted with sums in one aggregation.
+    as much as one ``half_life`` days later; fitted with sums in one aggregation.  The
+    forecast is the line's value at the page's last row and one step further; the step
+    halves with each day since without a row, so an old rise doesn't go on for ever.
     Pages with a single day get that day's views.  Forecasts are not negative.
     """
     daily = daily_views(pageviews).select(*PAGE_KEY, "day", "views")
@@ -51,7 +53,7 @@ def views_forecast(pageviews: DataFrame, half_life: float = 14.0) -> DataFrame:
     w = F.pow(F.lit(0.5), -x / half_life)
     fit = daily.join(F.broadcast(last)).groupBy(*PAGE_KEY, "last").agg(
         F.count("*").alias("n"), F.sum(w).alias("s"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
-        F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"),
+        F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"), F.max(x).alias("seen"),
     )
     slope = F.when(
         F.col("n") > 1, (F.col("s") * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.col("s") * F.col("sxx") - F.col("sx") * F.col("sx"))
@@ -60,7 +62,7 @@ def views_forecast(pageviews: DataFrame, half_life: float = 14.0) -> DataFrame:
     return fit.select(
         *PAGE_KEY,
         (F.col("last") + 1).alias("day"),
-        F.greatest(intercept + slope, F.lit(0.0)).alias("forecast"),
+        F.greatest(intercept + slope * (F.col("seen") + F.pow(F.lit(0.5), -F.col("seen"))), F.lit(0.0)).alias("forecast"),
         F.col("n").cast("int").alias("days_used"),
     )
 

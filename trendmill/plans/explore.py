@@ -104,6 +104,11 @@ def top_pages_by_views(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return explore.top_pages_by_views(_pv(spark, data_dir), k)
 
 
+def traffic_drivers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The pages behind each project's rise or fall in traffic from one loaded day to the next."""
+    return explore.traffic_drivers(_pv(spark, data_dir), k)
+
+
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each project's views per hour of day."""
     return explore.hourly_profile(_pv(spark, data_dir))

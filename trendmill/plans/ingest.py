@@ -13,7 +13,7 @@ from trendmill.config import DEFAULTS, new_work_dir
 from trendmill.functions import dates
 from trendmill.operators import audit, loading
 from trendmill.sources import dumps, files
-from trendmill.sources.store import FactTable, collapse_keys, in_hours
+from trendmill.sources.store import FACT_COLUMNS, FactTable, collapse_keys, in_hours
 from trendmill.sources.tables import DataFolder, conform, found_files
 
 
@@ -49,19 +49,30 @@ def bytes_per_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.bytes_per_view(DataFolder(spark, data_dir).dump_lines)
 
 
-def write_rejects(lines: DataFrame, overrides: DataFrame, rejects_dir: str) -> None:
+def parse_once(lines: DataFrame, overrides: DataFrame, threshold: int = DEFAULTS.threshold) -> tuple[DataFrame, DataFrame]:
+    """Fact rows (keys may repeat) and rejects of the lines, both read from one stored parse."""
+    spark = lines.sparkSession
+    split = loading.split_lines(lines, overrides, threshold)
+    folder = new_work_dir(spark, "parsed")
+    split.write.partitionBy("valid").parquet(folder)
+    parsed = spark.read.schema(split.schema).parquet(folder)
+    return parsed.where("valid").select(*FACT_COLUMNS), parsed.where("NOT valid").select("path", "line")
+
+
+def write_rejects(rejects: DataFrame, sources: DataFrame, rejects_dir: str) -> None:
     """Store the lines that do not parse, per file name.
 
-    Each file's rejects replace its earlier ones, also when it has none any more.
+    ``sources`` has the ``path`` of every file read.  Each file's rejects replace its earlier
+    ones, also when it has none any more.
     """
-    spark = lines.sparkSession
+    spark = rejects.sparkSession
     name = dates.file_name("path")
-    bad = loading.rejects(lines, overrides).withColumn("file_name", name)
+    bad = rejects.withColumn("file_name", name)
     stale = []
     if found_files(spark.read.parquet, rejects_dir):
         # only files that had rejects before and have none now come to the driver
         old = spark.read.parquet(rejects_dir).select(F.col("file_name").cast("string")).distinct()
-        read = loading.source_lines(lines, overrides).select("path").distinct().select(name.alias("file_name"))
+        read = sources.select(name.alias("file_name")).distinct()
         stale = old.join(read, "file_name", "left_semi").join(bad.select("file_name"), "file_name", "left_anti").collect()
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(rejects_dir)
     for row in stale:
@@ -76,15 +87,18 @@ def load_lines(
     table_dir: str,
     rejects_dir: str | None,
     threshold: int = DEFAULTS.threshold,
+    sources: DataFrame | None = None,
 ) -> list[int]:
     """Replace the hours that the files of ``lines`` cover in the table at ``table_dir``; keep rejects.
 
-    Other hours stay.  Returns the days of those hours.
+    Other hours stay.  ``sources`` may list the ``path`` of every file in ``lines``, where finding
+    them in the lines would mean to read whole files again.  Returns the days of those hours.
     """
+    sources = lines.select("path") if sources is None else sources
+    rows, rejects = parse_once(lines, overrides, threshold)
     if rejects_dir is not None:
-        write_rejects(lines, overrides, rejects_dir)
-    rows = loading.ingest_rows(lines, overrides, threshold)
-    return FactTable(spark, table_dir).replace_hours(rows, loading.file_days(lines, overrides))
+        write_rejects(rejects, loading.source_lines(sources, overrides), rejects_dir)
+    return FactTable(spark, table_dir).replace_hours(rows, loading.file_days(sources, overrides))
 
 
 def ingest(spark: SparkSession, data_dir: str, table_dir: str | None = None, rejects_dir: str | None = None) -> DataFrame:
@@ -108,11 +122,12 @@ def ingest_files(
     rejects_dir: str,
     overrides: DataFrame | None = None,
 ) -> DataFrame:
-    """Load gzip dump files by path.  A truncated or unreadable file fails the load."""
+    """Load gzip dump files by path, reading each once.  A truncated or unreadable file fails the load."""
     lines = dumps.read_dump_files(spark, paths)
     if overrides is None:
         overrides = spark.createDataFrame([], "file_name string, replacement_path string, reason string")
-    days = load_lines(spark, lines, overrides, table_dir, rejects_dir)
+    sources = spark.createDataFrame([(path,) for path in lines.inputFiles()], "path string")
+    days = load_lines(spark, lines, overrides, table_dir, rejects_dir, sources=sources)
     return FactTable(spark, table_dir).read().where(F.col("day").isin(days))
 
 
@@ -200,10 +215,11 @@ def ingest_incremental(
     # a pending file's lines stand under its replacement's path, or under every path listed for it
     sources = files.override_sources(t.dump_files, t.file_overrides).join(pending.select("file_name"), "file_name", "left_semi")
     lines = t.dump_lines.join(sources.select(F.col("source_path").alias("path")).distinct(), "path", "left_semi")
-    write_rejects(lines, t.file_overrides, rejects_dir)
+    loaded, rejects = parse_once(lines, t.file_overrides)
+    write_rejects(rejects, loading.source_lines(lines.select("path"), t.file_overrides), rejects_dir)
     # all rows are made together, so a key in several files keeps its largest views whatever the batches
     fresh = FactTable(spark, f"{work}/fresh")
-    fresh.replace(loading.ingest_rows(lines, t.file_overrides))
+    fresh.replace(collapse_keys(loaded))
     next_batch = (log().agg(F.max("batch_id")).first()[0] or 0) + 1
     stored, complete = table.stored_hours(sorted({r.day for r in todo})), set()
     for start in range(0, len(todo), batch_files):

@@ -130,6 +130,27 @@ def _rank_and_publish(spark: SparkSession, data_dir: str, wanted: dict[int, list
     publish_rankings(spark.read.parquet(rankings), t.summaries, archive)
 
 
+def weekly_report(spark: SparkSession, data_dir: str, k: int = DEFAULTS.top_k, window: int = 7) -> DataFrame:
+    """Ranked winners of the ``window`` days before each request's date, with label, summary and series.
+
+    A request's period plays no part.  Dates that don't exist and windows without any row get no answer.
+    """
+    t = DataFolder(spark, data_dir)
+    requests = report.request_windows(t.report_requests).select("request_id", F.col("day_index").alias("target_day"))
+    loaded = [r.day for r in t.pageviews.select("day").distinct().collect()]
+    with_data = sorted({(d + n,) for d in loaded for n in range(1, window + 1)})
+    days = spark.createDataFrame(with_data, "target_day int")
+    asked = sorted(r.target_day for r in requests.join(F.broadcast(days), "target_day", "left_semi").select("target_day").distinct().collect())
+    first, last = (asked[0], asked[-1]) if asked else (0, 0)
+    skip = sorted(set(range(first, last + 1)) - set(asked))
+    work = f"{new_work_dir(spark, 'weekly')}/rankings"
+    trends.rank_windows(t.pageviews, first, last, window, k, skip=skip).write.parquet(work)
+    answers = report.with_summaries(report.with_labels(spark.read.parquet(work)), t.summaries)
+    # at most ``k`` rows per loaded day and window, however many requests ask for one date
+    found = requests.join(F.broadcast(answers), "target_day")
+    return found.select("request_id", "rank", "label", "summary", "total_views", "series")
+
+
 def report_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that get no answer, with the reason: 'date', 'period' or 'no data'."""
     requests, _, _ = _answerable(spark, data_dir)

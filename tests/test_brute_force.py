@@ -221,3 +221,31 @@ def test_ingest_incremental_resumes(spark, data_root, tmp_dir):
     again = ingest.ingest_incremental(spark, path, table_dir=table_dir, log_dir=log_dir)
     assert sorted(tuple(r) for r in again.collect()) == rows
     assert spark.read.parquet(log_dir).count() == logged.count()
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_period_report_adds_up_to_all_views(spark, data_root, name):
+    path = folder(data_root, name)
+    daily = defaultdict(int)
+    for (project, page, day, _), v in keys_max(table(path, "pageviews")).items():
+        daily[project, page, day] += v
+    got = defaultdict(dict)
+    for r in report.period_report(spark, path).collect():
+        assert r["rank"] not in got[r.from_day, r.to_day]
+        got[r.from_day, r.to_day][r["rank"]] = r
+    for first, last in ((0, 30), (31, 58), (59, 89), (0, 89)):
+        totals, days = defaultdict(int), [0] * (last - first + 1)
+        for (project, page, day), v in daily.items():
+            if first <= day <= last:
+                totals[project, page] += v
+                days[day - first] += v
+        best = sorted(totals, key=lambda p: (-totals[p], *p))
+        rows = got.pop((first, last), {})
+        assert len(rows) == min(len(best), 11)
+        assert [sum(column) for column in zip(*(r.series for r in rows.values()))] == (days if best else [])
+        for rank, page in enumerate(best[:10], 1):
+            assert (rows[rank].projectcode, rows[rank].page, rows[rank].total_views) == (*page, totals[page])
+            assert rows[rank].series == [daily.get((*page, d), 0) for d in range(first, last + 1)]
+        if len(best) > 10:
+            assert (rows[11].label, rows[11].projectcode, rows[11].page) == ("All others combined!", None, None)
+    assert not got

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.config import PAGE_KEY
 from trendmill.functions import dates, titles
+from trendmill.operators.trends import top_k_per
 
 
 def decode_titles(pageviews: DataFrame) -> DataFrame:
@@ -57,6 +59,31 @@ def with_summaries(labelled: DataFrame, summaries: DataFrame, lang: str = "en")
     return out.withColumn("summary", F.coalesce("summary", F.lit(titles.NO_SUMMARY)))
 
 
+def period_series(daily: DataFrame, periods: DataFrame, k: int = 10) -> DataFrame:
+    """Daily views of each period's ``k`` most viewed pages, and of all its other pages together.
+
+    ``daily`` has one row per page and day and is read twice, so pass a stored table.  ``periods``
+    (``from_day``, ``to_day``, both included) may overlap; it is a form's short list and is
+    broadcast, with one row per loaded day of each period.  The others' row has rank ``k + 1`` and no page.
+    """
+    ends = ["from_day", "to_day"]
+    loaded = daily.select("day").distinct()
+    days = F.broadcast(loaded).join(periods.select(*ends), F.col("day").between(F.col("from_day"), F.col("to_day")))
+    views = daily.select(*PAGE_KEY, "day", "views").join(F.broadcast(days), "day")
+    totals = views.groupBy(*ends, *PAGE_KEY).agg(F.sum("views").alias("total"))
+    leaders = top_k_per(totals, ends, k, [F.desc("total"), F.asc("projectcode"), F.asc("page")]).drop("total")
+    placed = views.join(F.broadcast(leaders), [*ends, *PAGE_KEY], "left")  # at most ``k`` rows per period
+    own = [F.when(F.col("rank").isNotNull(), F.col(c)).alias(c) for c in PAGE_KEY]
+    group = [*ends, "rank", *PAGE_KEY]
+    by_day = placed.select(*ends, F.coalesce("rank", F.lit(k + 1)).alias("rank"), *own, "day", "views")
+    by_day = by_day.groupBy(*group, "day").agg(F.sum("views").alias("views"))
+    found = by_day.groupBy(*group).agg(
+        F.sum("views").alias("total_views"), F.map_from_entries(F.collect_list(F.struct("day", "views"))).alias("_views")
+    )
+    series = F.transform(F.sequence("from_day", "to_day"), lambda d: F.coalesce(F.try_element_at("_views", d), F.lit(0).cast("bigint")))
+    return found.select(*group, "total_views", series.alias("series"))
+
+
 def request_windows(requests: DataFrame) -> DataFrame:
     """Each request's target day number and first day of its window."""
     day = dates.request_day("day")

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.config import DEFAULTS, new_work_dir
+from trendmill.config import DEFAULTS, PAGE_KEY, new_work_dir
 from trendmill.operators import report, trends
+from trendmill.operators.pageday import daily_views
 from trendmill.plans.backfill import backfill_24h, backfill_30d, stored_rankings
 from trendmill.sources.archive import ReportArchive
 from trendmill.sources.tables import DataFolder
@@ -151,6 +152,21 @@ def weekly_report(spark: SparkSession, data_dir: str, k: int = DEFAULTS.top_k, w
     return found.select("request_id", "rank", "label", "summary", "total_views", "series")
 
 
+def period_report(spark: SparkSession, data_dir: str, periods: DataFrame | None = None, k: int = DEFAULTS.top_k) -> DataFrame:
+    """Daily views of the leading pages of each period, and of all others combined, for stacked charts.
+
+    ``periods`` has ``from_day`` and ``to_day``; by default the first three months and the quarter.
+    A period's rows add up to all views of each of its days.
+    """
+    if periods is None:
+        periods = spark.createDataFrame([(0, 30), (31, 58), (59, 89), (0, 89)], "from_day int, to_day int")
+    stored = f"{new_work_dir(spark, 'periods')}/daily"
+    daily_views(DataFolder(spark, data_dir).pageviews).select(*PAGE_KEY, "day", "views").write.parquet(stored)
+    found = report.with_labels(report.period_series(spark.read.parquet(stored), periods, k))
+    label = F.when(F.col("rank") > k, "All others combined!").otherwise(F.col("label"))
+    return found.select("from_day", "to_day", "rank", *PAGE_KEY, label.alias("label"), "total_views", "series")
+
+
 def report_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that get no answer, with the reason: 'date', 'period' or 'no data'."""
     requests, _, _ = _answerable(spark, data_dir)

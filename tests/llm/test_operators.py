@@ -126,6 +126,16 @@ def test_shared_lines(spark):
     assert lines.align([1, 2, 3, 4, 2], [9, 3, 4, 1, 2]) == [(2, 1), (3, 2), (4, 4)]
 
 
+def test_long_copies_and_clashing_names(spark):
+    long = "\n".join(f"line {k}" for k in range(100_000))
+    made = spark.createDataFrame([(0, long, 5, 6), (1, f"own\n{long}\nend", 7, 8), (2, None, 9, 9)], "doc_id long, text string, places int, id int")
+    got = {r.doc_id: r for r in lines.remove_shared_lines(made).collect()}
+    assert (got[0].text, got[1].text, got[2].text) == (long, "own\nend", None)
+    assert (got[1].places, got[1].id, got[1].n_lines, got[1].n_removed) == (7, 8, 100_002, 100_000)
+    assert (got[2].n_lines, got[2].n_removed) == (0, 0)
+    assert lines.remove_shared_lines(made.limit(0)).count() == 0
+
+
 def test_shared_lines_in_other_order_or_repeated(spark):
     a, b, c = ("a line that is long enough to count %d" % k for k in range(3))
     rows = [f"{a}\n{b}\n{c}", f"{b}\nown\n{a}\n{c}", f"{a}\n{a}\nx\n{b}\n{b}", f"{b}\n{b}\ny\n{a}\n{a}"]
@@ -255,6 +265,15 @@ def test_short_sections_stay():
     assert pages.main_text(page) == "\n\n".join([*long, "End", "One more, at last"])
 
 
+def test_malformed_pages_take_time_in_proportion():
+    # made-up broken markup: with work that grows by the square, each page would take hours
+    assert pages.main_text("<p>a, b</p>" + "<a b " * 200_000).startswith("a, b")
+    assert pages.main_text("<a '>' " * 150_000 + '"').startswith("<a '>'")
+    assert pages.main_text("<div>" * 100_000 + "x, y") == "x, y"
+    assert pages.main_text("<b>" * 30_000 + "<div>a</div>" * 3).split() == ["a"] * 3
+    assert pages.main_text("<div>" * 30_000 + "<li>a</p>" * 30_000).split() == ["a"] * 30_000
+
+
 def test_bpe_equals_the_library():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from trendmill.llm.textarrays import mix, spans
 
@@ -101,6 +102,19 @@ def shortest_runs(hashes: pa.ListArray, sizes: pa.ListArray, least: int) -> tupl
     return spans(values, start, end), row, start, end
 
 
+@F.arrow_udf(StringType())
+def without_lines(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Texts without the lines at the given places; null texts stay null."""
+    out = []
+    for text, gone in zip(texts, places, strict=True):
+        own = text.as_py()
+        if own is not None:
+            removed = set(gone.as_py())
+            own = "\n".join(line for k, line in enumerate(own.split("\n")) if k not in removed)
+        out.append(own)
+    return pa.array(out, pa.string())
+
+
 def remove_shared_lines(docs: DataFrame, least: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without blocks of lines aligned with an earlier document's.
 
@@ -142,14 +156,13 @@ def remove_shared_lines(docs: DataFrame, least: int = 30, id_col: str = "doc_id"
     # a repeated id has no text of its own to align
     single = hashed.groupBy("id").agg(F.count("*").alias("rows"), F.first("hashes").alias("hashes"), F.first("sizes").alias("sizes")).where("rows = 1").drop("rows")
     both = pairs.join(single, "id").join(single.select(F.col("id").alias("first"), F.col("hashes").alias("old"), F.col("sizes").alias("old_sizes")), "first").drop("first")
-    removed = both.mapInArrow(compare, "id long, places array<int>").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+    removed = both.mapInArrow(compare, "id long, places array<int>").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("__places"))
     joined = docs.join(removed.withColumnRenamed("id", "__removed_from"), F.col(id_col).cast("long") == F.col("__removed_from"), "left")
-    all_lines = split_lines(F.col(text_col).cast("string"))
-    gone = F.coalesce(F.col("places"), F.array().cast("array<int>"))
-    flags = F.map_from_entries(F.transform(gone, lambda k: F.struct(k.alias("k"), F.lit(True).alias("v"))))
-    kept = F.array_join(F.filter(all_lines, lambda x, k: ~F.coalesce(F.element_at(flags, k), F.lit(False))), "\n")
+    text, gone = F.col(text_col).cast("string"), F.col("__places")
+    n_removed = F.coalesce(F.size(gone), F.lit(0))
+    kept = without_lines(F.when(n_removed > 0, text), gone)
     return joined.select(
-        *(F.when(F.size(gone) > 0, kept).otherwise(F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
-        F.size(all_lines).cast("long").alias("n_lines"),
-        F.size(gone).cast("long").alias("n_removed"),
+        *(F.when(n_removed > 0, kept).otherwise(F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
+        F.size(split_lines(text)).cast("long").alias("n_lines"),
+        n_removed.cast("long").alias("n_removed"),
     )

@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S,
-)
+_OPENING = re.compile(r"<!--|<!\[CDATA\[|<[!?]|<(/?)([a-zA-Z][^\s/<>]*)")
+#: What ends markup that isn't a tag.
+_CLOSING = {"<!--": "-->", "<![CDATA[": "]]>", "<!": ">", "<?": ">"}
+_TAG_END = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
 _ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'][^\s]*)))?")
 _WORD = re.compile(r"[a-z]+")
 #: Elements without content, and those whose content is no markup.
@@ -55,23 +56,23 @@ _ENDS = {k: (frozenset(a.split()), frozenset(b.split())) for k, (a, b) in _ENDS.
 class Node:
     """An element: its children are nodes and text."""
 
-    __slots__ = ("children", "linked", "name", "outside", "parent", "points", "size")
+    __slots__ = ("block", "children", "in_link", "linked", "name", "outside", "parent", "points", "size")
 
     def __init__(self, name: str, parent: Node | None, outside: bool):
         self.name, self.parent, self.outside = name, parent, outside
+        self.block: Node = self if parent is None or name in BLOCKS else parent.block  # the nearest block around the text
+        self.in_link = name == "a" or (parent is not None and parent.in_link)
         self.children: list[Node | str] = []
         self.points = 0.0
         self.size = self.linked = 0
 
 
-def _is_outside(name: str, attributes: str, parent: Node) -> bool:
+def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element and all in it is no part of an article."""
     if name in OUTSIDE:
         return True
     if name == "header":  # an article's own header holds its title
-        while parent.parent and parent.name not in ("article", "main"):
-            parent = parent.parent
-        return parent.name not in ("article", "main")
+        return not in_article
     if not attributes or name in ("html", "body", "article", "main"):
         return False
     for key, *values in _ATTRIBUTE.findall(attributes):
@@ -86,46 +87,81 @@ def _is_outside(name: str, attributes: str, parent: Node) -> bool:
     return False
 
 
+class _TagEnds:
+    """Where tags end on a page, quotes observed, each in logarithmic time however many never end."""
+
+    def __init__(self, page: str, start: int):
+        marks = [(m.start(), m[0]) for m in re.finditer("[>\"']", page[start:])]
+        self.places = [start + place for place, _ in marks]
+        self.ends = [-1] * (len(marks) + 1)
+        after = {"\"": -1, "'": -1}  # the end for a tag whose quoted value is closed by the next such quote
+        for k in range(len(marks) - 1, -1, -1):
+            mark = marks[k][1]
+            self.ends[k] = self.places[k] + 1 if mark == ">" else after[mark]
+            if mark != ">":
+                after[mark] = self.ends[k + 1]
+
+    def find(self, place: int) -> int:
+        return self.ends[bisect_left(self.places, place)]
+
+
 def parse(page: str) -> Node:
-    """Tree of a page; missing end tags are supplied and stray ones ignored."""
-    root = at = Node("", None, False)
-    place = 0
-    while found := _TOKEN.search(page, place):
-        if found.start() > place:
-            at.children.append(page[place : found.start()])
-        place = found.end()
+    """Tree of a page; missing end tags are supplied and stray ones ignored.
+
+    A tag that never ends is text.
+    """
+    path = [Node("", None, False)]
+    depths: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements by name
+
+    def close(depth: int) -> None:
+        while len(path) > depth:
+            depths[path.pop().name].pop()
+
+    ends: _TagEnds | None = None
+    place = text = 0
+    while found := _OPENING.search(page, place):
+        begin, place = found.span()
         name = (found[2] or "").lower()
+        if name:
+            if ends is None:
+                tag = _TAG_END.match(page, place)
+                if not tag:
+                    ends = _TagEnds(page, place)
+            end = ends.find(place) if ends else tag.end()
+            if end < 0:
+                continue
+            attributes = page[place : end - 1]
+        else:
+            closing = _CLOSING[found[0]]
+            end = page.find(closing, place)
+            end = len(page) if end < 0 else end + len(closing)
+        if begin > text:
+            path[-1].children.append(page[text:begin])
+        place = text = end
         if not name:
             continue
         if found[1]:
-            open_ = at
-            while open_.parent and open_.name != name:
-                open_ = open_.parent
-            at = open_.parent or at
+            if depths[name]:
+                close(depths[name][-1])
             continue
-        if name in BLOCKS:
-            open_ = at
-            while open_.parent and open_.name not in BLOCKS:
-                open_ = open_.parent
-            if open_.name == "p":  # a paragraph holds no other block
-                at = open_.parent
+        if name in BLOCKS and path[-1].block.name == "p":  # a paragraph holds no other block
+            close(depths["p"][-1])
         if name in _ENDS:
-            ended, limit = _ENDS[name]
-            open_ = at
-            while open_.parent and open_.name not in limit:
-                if open_.name in ended:
-                    at = open_.parent
-                open_ = open_.parent
-        node = Node(name, at, at.outside or _is_outside(name, found[3], at))
+            ended, limits = _ENDS[name]
+            limit = max((depths[n][-1] for n in limits if depths[n]), default=0)
+            close(min((depths[n][k] for n in ended if (k := bisect_right(depths[n], limit)) < len(depths[n])), default=len(path)))
+        at = path[-1]
+        node = Node(name, at, at.outside or _is_outside(name, attributes, bool(depths["article"] or depths["main"])))
         at.children.append(node)
         if name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, place)
-            place = end.end() if end else len(page)
+            closed = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, place)
+            place = text = closed.end() if closed else len(page)
         elif name not in VOID:
-            at = node
-    if place < len(page):
-        at.children.append(page[place:])
-    return root
+            depths[name].append(len(path))
+            path.append(node)
+    if text < len(page):
+        path[-1].children.append(page[text:])
+    return path[0]
 
 
 def _walk(root: Node) -> Iterator[tuple[Node | str, Node | None, bool]]:
@@ -154,9 +190,7 @@ def blocks(root: Node) -> list[tuple[Node, str]]:
     for item, parent, ends in _walk(root):
         if isinstance(item, str):
             if not held:
-                owner = parent
-                while owner.parent and owner.name not in BLOCKS:
-                    owner = owner.parent
+                owner = parent.block
             held.append(html.unescape(item))
         elif item.name in BLOCKS:
             flush()
@@ -168,28 +202,19 @@ def blocks(root: Node) -> list[tuple[Node, str]]:
 
 def _score(root: Node, found: list[tuple[Node, str]]) -> None:
     for owner, text in found:
-        node = owner
-        while node:
-            node.size += len(text)
-            node = node.parent
-        if owner.name in HEADINGS:
-            continue
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
-        # text straight in a container counts for it, a paragraph's for the element around it
-        node, share = (owner.parent if owner.name in PARAGRAPHS and owner.parent else owner), 1.0
-        while node:
-            node.points += points * share
-            node, share = node.parent, share / 2
+        owner.size += len(text)
+        if owner.name not in HEADINGS:
+            # text straight in a container counts for it, a paragraph's for the element around it
+            node = owner.parent if owner.name in PARAGRAPHS and owner.parent else owner
+            node.points += 1 + text.count(",") + min(len(text) / 100, 3)
     for item, parent, ends in _walk(root):
-        if isinstance(item, str) and parent:
-            node, link = parent, False
-            while node and not link:
-                link, node = node.name == "a", node.parent
-            if link:
-                size, node = len(" ".join(item.split())), parent
-                while node:
-                    node.linked += size
-                    node = node.parent
+        if isinstance(item, str):
+            if parent.in_link:
+                parent.linked += len(" ".join(item.split()))
+        elif ends and parent:  # all within the element is counted: its share goes up
+            parent.size += item.size
+            parent.linked += item.linked
+            parent.points += item.points / 2
 
 
 def _density(node: Node) -> float:

@@ -8,7 +8,7 @@ import pytest
 
 from trendmill.functions import dates
 from trendmill.plans import ingest, report, trends
-from trendmill.sources import results, store
+from trendmill.sources import changes, results, store
 from trendmill.streaming import jobs
 
 FACT = "projectcode string, page string, views bigint, day int, hour int"
@@ -54,7 +54,7 @@ def test_a_stream_gives_the_same_table_however_lines_are_batched(spark, tmp_dir)
     source, work = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "work")
     for part in ([(FIRST, "en A 30 1"), (FIRST, "bad one")], [(FIRST, "en A 20 1"), (FIRST, "bad two")]):
         lines(spark, *part).coalesce(1).write.mode("append").parquet(source)
-    table = store.FactTable(spark, f"{work}/facts")
+    table = changes.ChangedTable(spark, f"{work}/facts")
     table.replace(spark.createDataFrame([("en", "A", 99, 2, 1), ("en", "Z", 9, 2, 1)], FACT))
     stream = spark.readStream.schema("path string, line string").option("maxFilesPerTrigger", 1).parquet(source)
     jobs.ingest_stream(spark, stream, spark.createDataFrame([], OVERRIDES), table, f"{work}/rejects", f"{work}/checkpoint")
@@ -62,6 +62,31 @@ def test_a_stream_gives_the_same_table_however_lines_are_batched(spark, tmp_dir)
     assert {r.line for r in spark.read.parquet(f"{work}/rejects").collect()} == {"bad one", "bad two"}
 
 
+def test_changes_touch_no_stored_file_until_they_are_compacted(spark, tmp_dir):
+    def rows(*made):
+        return spark.createDataFrame([("en", *row) for row in made], FACT)
+
+    table = changes.ChangedTable(spark, os.path.join(tmp_dir, "facts"))
+    table.replace(rows(("A", 50, 2, 1), ("B", 9, 2, 1), ("A", 7, 3, 1)))
+    before = sorted(table.read().inputFiles())
+    assert table.compact() == [] and table.change(rows().limit(0), 0) == []
+    assert table.change(rows(("A", 20, 2, 1), ("C", 8, 2, 2)), 1) == [2]
+    assert table.change(rows(("A", 10, 2, 1)), 2) == [2]
+    assert table.change(rows(("A", 10, 2, 1)), 2) == [2]  # a replay
+    assert sorted(table.read().inputFiles()) == before
+    want = [("A", 20, 1), ("B", 9, 1), ("C", 8, 2)]  # new views win over stored ones, and the largest among them
+    assert sorted((r.page, r.views, r.hour) for r in table.current([2]).collect()) == want
+    assert table.compact() == [2] and table.compact() == []
+    assert stored(spark, table.path) == sorted([*want, ("A", 7, 1)])
+    assert len(set(table.read().inputFiles()) & set(before)) == 1  # the day without changes
+    table.change(rows(("A", 15, 2, 1)), 3)  # a key keeps the largest views of its generation, also after a merge
+    table.change(rows(("B", 6, 2, 1)), 4, generation=1)  # a later load replaces them
+    table.change(rows(("C", 7, 2, 2)), 5, generation=2)
+    reopened = changes.ChangedTable(spark, table.path)
+    assert reopened.compact() == [2]
+    assert stored(spark, table.path) == [("A", 7, 1), ("A", 20, 1), ("B", 6, 1), ("C", 7, 2)]
+
+
 def test_odd_titles_survive_the_stored_results(spark, tmp_dir):
     titles = ["a\rb", 'say "x"', "back\\slash", " outer "]
     pageviews = spark.createDataFrame([("en", t, 10 + k, 5, h) for k, t in enumerate(titles) for h in (1, 2)], FACT)

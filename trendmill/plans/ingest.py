@@ -13,6 +13,7 @@ from trendmill.config import DEFAULTS, new_work_dir
 from trendmill.functions import dates
 from trendmill.operators import audit, loading
 from trendmill.sources import dumps, files
+from trendmill.sources.changes import ChangedTable
 from trendmill.sources.store import FACT_COLUMNS, FactTable, collapse_keys, in_hours
 from trendmill.sources.tables import DataFolder, conform, found_files
 
@@ -131,8 +132,9 @@ def ingest_files(
     return FactTable(spark, table_dir).read().where(F.col("day").isin(days))
 
 
-def open_table(spark: SparkSession, pageviews: DataFrame, table_dir: str) -> FactTable:
-    table = FactTable(spark, table_dir)
+def open_table(spark: SparkSession, pageviews: DataFrame, table_dir: str) -> ChangedTable:
+    """The fact table at ``table_dir``, which starts as a copy of ``pageviews``."""
+    table = ChangedTable(spark, table_dir)
     if not table.exists():
         table.replace(collapse_keys(pageviews))
     return table
@@ -199,7 +201,8 @@ def ingest_incremental(
     folders are empty.  Each batch stores its files' rows, then appends the
     file names to the log, so a stopped run resumes with the unrecorded files
     and a run with nothing pending changes nothing.  Hours that are new to the
-    table are appended; only days with reloaded hours are merged and rewritten.
+    table are appended.  Reloaded ones are kept as changes, so no batch rewrites
+    a stored day, and all of them are merged into the table at the end.
     Returns the whole table.
     """
     t = DataFolder(spark, data_dir)
@@ -211,6 +214,7 @@ def ingest_incremental(
     pending = files.pending_files(t.dump_files, t.file_overrides, log())
     todo = pending.select("file_name", "day", "hour").orderBy("day", "hour", "file_name").collect()
     if not todo:
+        table.compact()  # changes of a run that was stopped
         return table.read()
     # a pending file's lines stand under its replacement's path, or under every path listed for it
     sources = files.override_sources(t.dump_files, t.file_overrides).join(pending.select("file_name"), "file_name", "left_semi")
@@ -220,7 +224,7 @@ def ingest_incremental(
     # all rows are made together, so a key in several files keeps its largest views whatever the batches
     fresh = FactTable(spark, f"{work}/fresh")
     fresh.replace(collapse_keys(loaded))
-    next_batch = (log().agg(F.max("batch_id")).first()[0] or 0) + 1
+    next_batch = generation = (log().agg(F.max("batch_id")).first()[0] or 0) + 1
     stored, complete = table.stored_hours(sorted({r.day for r in todo})), set()
     for start in range(0, len(todo), batch_files):
         batch = todo[start : start + batch_files]
@@ -228,7 +232,7 @@ def ingest_incremental(
         if hours - stored:
             table.append(in_hours(fresh.read(), hours - stored))
         if reloaded := hours & stored:
-            table.merge(in_hours(fresh.read(), reloaded), days=sorted({day for day, _ in reloaded}))
+            table.change(in_hours(fresh.read(), reloaded), next_batch, generation)
         complete |= hours  # also with the rows of other files for the same hour
         stamp = datetime.now().replace(microsecond=0)
         entries = spark.createDataFrame(
@@ -237,6 +241,7 @@ def ingest_incremental(
         )
         entries.write.mode("append").parquet(log_dir)
         next_batch += 1
+    table.compact()
     return table.read()
 
 

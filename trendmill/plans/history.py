@@ -1,4 +1,4 @@
-"""Jobs over whole histories: the packed archive of pages and the stories behind the trends."""
+"""Jobs over whole histories: the packed archive of pages, the stories behind the trends, and what they teach about today."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.config import new_work_dir
-from trendmill.operators import history, stories, winners
+from trendmill.operators import early, history, stories, winners
 from trendmill.plans.backfill import backfill_24h
 from trendmill.sources.tables import read_table
 
@@ -36,3 +36,8 @@ def trend_stories(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Trending pages of the whole history grouped into news stories, one row per page and day."""
     best = backfill_24h(spark, data_dir, out_dir)
     return stories.stories(best, winners.companions(read_table(spark, data_dir, "pageviews"), best), similarity)
+
+
+def early_winners(spark: SparkSession, data_dir: str, before_hour: int = 18, out_dir: str | None = None) -> DataFrame:
+    """For every day, the pages likeliest to end in its top ten, judged by the hours before ``before_hour``."""
+    return early.early_winners(read_table(spark, data_dir, "pageviews"), backfill_24h(spark, data_dir, out_dir), before_hour)

@@ -299,3 +299,18 @@ def test_chat_windows(spark):
     assert [(t.role, t.text) for t in got[1].turns] == turns
     assert got[1].learnt == [t for r, t in turns if r == "assistant"]
     assert [(t.role, t.text) for t in got[2].turns] == [("", "")]
+
+
+def test_nearest_in_many_sets(spark, monkeypatch, capsys):
+    for name, size in (("QUERY_BLOCK", 5), ("BLOCK", 10), ("SET_BLOCKS", 2)):
+        monkeypatch.setattr(neighbours, name, size)
+    vectors = np.random.default_rng(3).normal(size=(200, 6))
+    frame = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame.where("vec_id % 10 = 0"), frame)
+    got = {(r.query_id, r.rank): r.vec_id for r in found.collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, -2)
+    assert got == {(q, n + 1): int(v) for q in range(0, 200, 10) for n, v in enumerate(np.argsort(-cosines[q])[:5])}
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out  # the driver never holds copies of the queries

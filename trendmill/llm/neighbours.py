@@ -3,7 +3,8 @@
 Vectors are scaled to length one and rounded to 8-bit integers.  The product of two
 blocks of integers gives all cosines of a tile up to a known rounding error, so only pairs
 that can still be among a query's nearest are computed again from the original vectors.
-Each task keeps a heap's worth of results per query while its tiles go by.
+Blocks meet in sets, so a block is copied once per set of the other side, not once per block,
+and a task keeps only each query's nearest while its tiles go by.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUERY_BLOCK, BLOCK = 512, 1024
-#: Query blocks whose results a task holds at once.
-HELD_BLOCKS = 64
+#: Blocks of a set: every set of query blocks meets every set of the others once.
+SET_BLOCKS = 8
 
 
 def usable(vector: Column) -> Column:
@@ -47,6 +48,12 @@ def _packed(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
     return blocks.groupBy("dim", "block").applyInArrow(pack, "dim int, block int, ids binary, vectors binary"), count
 
 
+def _unpacked(blocks: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of each block."""
+    for dim, ids, vectors in zip(blocks["dim"], blocks["ids"], blocks["vectors"], strict=True):
+        yield np.frombuffer(ids.as_py(), np.int64), np.frombuffer(vectors.as_py()).reshape(-1, dim.as_py())
+
+
 def _quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """8-bit integers of the unit vectors, their scales, the length of what rounding lost, and the norms."""
     largest = np.abs(vectors).max(axis=1, keepdims=True)
@@ -93,41 +100,37 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col: str = "v
     # of equal vectors only the smallest ids can be among the nearest, and one may be the query's own
     copies = Window.partitionBy("vector").orderBy("id")
     distinct = read(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
-    asked, _ = _packed(read(queries).distinct(), QUERY_BLOCK)
+    asked, query_count = _packed(read(queries).distinct(), QUERY_BLOCK)
     held, count = _packed(distinct, BLOCK)
-    tiles = (
-        asked.select("dim", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        .join(held, ["dim", "block"])
-    )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[tuple[int, int], tuple[np.ndarray, list[list[tuple[float, int]]]]] = {}
-
-        def found() -> pa.RecordBatch:
-            rows = [(q, -minus, i) for own, heaps in best.values() for q, heap in zip(own.tolist(), heaps, strict=True) for minus, i in heap]
-            best.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[n] for r in rows], kind) for n, kind in enumerate((pa.int64(), pa.float64(), pa.int64()))], ["query_id", "score", id_col]
-            )
-
-        for batch in batches:
-            for tile in range(batch.num_rows):
-                value = {name: batch.column(name)[tile].as_py() for name in batch.schema.names}
-                own, ids = (np.frombuffer(value[n], np.int64) for n in ("query_ids", "ids"))
-                q, c = (_quantised(np.frombuffer(value[n]).reshape(-1, value["dim"])) for n in ("query_vectors", "vectors"))
-                key = (value["dim"], value["query_block"])
-                if key not in best and len(best) == HELD_BLOCKS:
-                    yield found()
-                _, heaps = best.setdefault(key, (own, [[] for _ in range(own.size)]))
+
+    def dealt(blocks: DataFrame, own: str, other: str, others: int) -> DataFrame:
+        """Each block in its set, once for every set of the other side."""
+        every = F.explode(F.sequence(F.lit(0), F.lit((others - 1) // SET_BLOCKS)))
+        return blocks.withColumn(own, F.floor(F.col("block") / SET_BLOCKS).cast("int")).withColumn(other, every)
+
+    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
+        blocks = [(ids, _quantised(vectors)) for ids, vectors in _unpacked(held)]
+        rows: list[tuple[int, float, int]] = []
+        for own, vectors in _unpacked(asked):
+            q = _quantised(vectors)
+            heaps: list[list[tuple[float, int]]] = [[] for _ in range(own.size)]
+            for ids, c in blocks:
                 floor = np.array([-h[-1][0] - 1e-9 if len(h) == k else -np.inf for h in heaps])
                 fresh: dict[int, list[tuple[float, int]]] = {}
                 for row, score, i in _tile(q, c, own, ids, k, floor):
                     fresh.setdefault(row, []).append((-score, i))
                 for row, pairs in fresh.items():
                     heaps[row] = heapq.nsmallest(k, heapq.merge(heaps[row], sorted(pairs)))
-        yield found()
+            rows += [(query, -minus, i) for query, heap in zip(own.tolist(), heaps, strict=True) for minus, i in heap]
+        kinds = {"query_id": pa.int64(), "score": pa.float64(), id_col: pa.int64()}
+        return pa.table({name: pa.array([r[n] for r in rows], kind) for n, (name, kind) in enumerate(kinds.items())})
+
+    # sets meet by a shuffle on both sides; a join might send all copies of the queries through the driver
+    meet = ["dim", "query_set", "held_set"]
+    asked = dealt(asked, "query_set", "held_set", count).groupBy(*meet)
+    held = dealt(held, "held_set", "query_set", query_count).groupBy(*meet)
+    found = asked.cogroup(held).applyInArrow(search, f"query_id long, score double, `{id_col}` long")
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
-    ranked = tiles.mapInArrow(search, f"query_id long, score double, `{id_col}` long").withColumn("rank", F.row_number().over(order))
+    ranked = found.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")

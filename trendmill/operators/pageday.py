@@ -20,6 +20,21 @@ from trendmill.functions.scoring import series_total
 from trendmill.sources.store import collapse_keys
 
 HOURS = 24
+#: Rows that a task holds at once, counted with those it makes of them.
+TASK_ROWS = 1 << 20
+#: Small tables are dealt to this many tasks, so that they too use several cores.
+LEAST_TASKS = 8
+
+
+def dealt_by_page(pageviews: DataFrame, made: int = 4, rows: int | None = None) -> DataFrame:
+    """The rows dealt out by page, to as many tasks as keep each at about ``TASK_ROWS`` rows.
+
+    Later steps per page need no other shuffle, and what a task sorts or sums at once stays the same
+    however large the table is.  ``made`` is how many rows the later steps make of each; one page-day
+    with its 24 slots counts like four.  ``rows`` spares counting where the number is known.
+    """
+    rows = pageviews.count() if rows is None else rows
+    return pageviews.repartition(max(LEAST_TASKS, rows * made // TASK_ROWS + 1), *PAGE_KEY)
 
 
 def distinct_keys(pageviews: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendmill.config import DEFAULTS, PAGE_KEY
 from trendmill.functions.scoring import dense_series, trend_score, with_trend_score
-from trendmill.operators.pageday import HOURS, bucket_series, daily_views, hour_matrix
+from trendmill.operators.pageday import HOURS, bucket_series, daily_views, dealt_by_page, hour_matrix
 
 def rank_order() -> list[Column]:
     """Score descending with NULL scores last, then projectcode and page."""
@@ -60,11 +60,14 @@ def trending_24h(pageviews: DataFrame, day: int, k: int = DEFAULTS.top_k) -> Dat
     return top_k(scored, k).select(*RESULT_COLUMNS)
 
 
-def rank_days(pageviews: DataFrame, k: int = DEFAULTS.top_k, days: list[int] | None = None) -> DataFrame:
-    """Top ``k`` of every day (or of ``days``), tagged ``target_day``, in one job."""
+def rank_days(pageviews: DataFrame, k: int = DEFAULTS.top_k, days: list[int] | None = None, rows: int | None = None) -> DataFrame:
+    """Top ``k`` of every day (or of ``days``), tagged ``target_day``, in one job.
+
+    ``rows`` is about how many rows these days have; without it they are counted.
+    """
     if days is not None:
         pageviews = pageviews.where(F.col("day").isin(days))
-    scored = day_scores(pageviews).withColumnRenamed("day", "target_day")
+    scored = day_scores(dealt_by_page(pageviews, rows=rows)).withColumnRenamed("day", "target_day")
     return top_k_per(scored, ["target_day"], k).select("target_day", *RESULT_COLUMNS)
 
 
@@ -141,7 +144,7 @@ def rank_windows(
     and no others.  ``skip`` lists target days to leave out (for example those with a stored result).
     """
     rows = pageviews.where(F.col("day").between(first_target - window, last_target - 1))
-    daily = daily_views(rows).select(*PAGE_KEY, "day", "views")
+    daily = daily_views(dealt_by_page(rows, window)).select(*PAGE_KEY, "day", "views")
     changes = window_changes(daily, first_target, last_target, window, skip)
     sums = changes.groupBy(*PAGE_KEY, "target_day").agg(
         F.sum("views").alias("total_views"), F.sum(F.col("change").cast("double") / F.col("age")).alias("_growth")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendmill.config import DEFAULTS, PAGE_KEY, new_work_dir
 from trendmill.operators import explore, trends, weighting
-from trendmill.operators.pageday import daily_views
+from trendmill.operators.pageday import daily_views, dealt_by_page
 from trendmill.sources import results
 from trendmill.sources.tables import read_table
 
@@ -97,8 +97,10 @@ def trending_weighted(
     """
     pageviews = _pageviews(spark, data_dir)
     weights = weights if weights is not None else weighting.standard_weights(spark, window)
-    last = pageviews.agg(F.max("day")).first()[0]
-    by_day = trends.window_changes(daily_views(pageviews).select(*PAGE_KEY, "day", "views"), window, window if last is None else last + 1, window)
-    days = weighting.rank_weighted(weighting.hour_changes(pageviews), weights, k).withColumn("period", F.lit(0))
+    last, rows = pageviews.agg(F.max("day"), F.count("*")).first()
+    several = weights.select("weighting").distinct().count()
+    daily = daily_views(dealt_by_page(pageviews, window * several, rows)).select(*PAGE_KEY, "day", "views")
+    by_day = trends.window_changes(daily, window, window if last is None else last + 1, window)
+    days = weighting.rank_weighted(weighting.hour_changes(dealt_by_page(pageviews, 4 * several, rows)), weights, k).withColumn("period", F.lit(0))
     windows = weighting.rank_weighted(by_day, weights, k).withColumn("period", F.lit(1))
     return days.unionByName(windows).select("weighting", "period", "target_day", "rank", *PAGE_KEY, "total_views", "score")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trendmill.config import PAGE_KEY
 from trendmill.functions import dates
 from trendmill.functions.scoring import series_total
-from trendmill.operators.pageday import hour_matrix
+from trendmill.operators.pageday import dealt_by_page, hour_matrix
 from trendmill.sources.store import FACT_COLUMNS
 
 PACKED_COLUMNS = [*PAGE_KEY, "month", "hours", "total_views", "packed"]
@@ -24,7 +24,7 @@ def pack_months(pageviews: DataFrame) -> DataFrame:
     Rows are dealt by page once, which serves the sums per day and those per month; a month has at
     most 31 days of 24 hours, however popular its page.
     """
-    days = hour_matrix(pageviews.repartition(*PAGE_KEY))
+    days = hour_matrix(dealt_by_page(pageviews))
     date = dates.day_to_date("day")
     entries = F.transform("hours", lambda views, hour: F.concat(hour.cast("string"), F.lit("="), views.cast("string")))
     texts = days.select(

@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from trendmill.operators import explore, trends
+from trendmill.operators import explore, history, pageday, trends
 
 PV = "projectcode string, page string, views bigint, day int, hour int"
 
@@ -53,3 +53,11 @@ def test_window_ranking_plan(stored):
 def test_time_filter_prunes_days(stored):
     text = plan(explore.filter_after(stored, "2011-01-05 12:00:00"))
     assert "PartitionFilters" in text and "(day#" in text
+
+
+def test_tasks_of_rankings_hold_few_rows(stored, monkeypatch):
+    monkeypatch.setattr(pageday, "TASK_ROWS", 100)
+    made = {trends.rank_days: 4, lambda rows: trends.rank_windows(rows, 3, 9, window=3): 3, history.pack_months: 4, explore.traffic_drivers: 4}
+    for job, copies in made.items():
+        parts = re.search(r"hashpartitioning\(projectcode#\d+, page#\d+, (\d+)\), REPARTITION_BY_NUM", plan(job(stored)))
+        assert parts and int(parts[1]) >= 500 * copies / 100

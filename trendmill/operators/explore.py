@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trendmill.config import PAGE_KEY
 from trendmill.functions import dates
-from trendmill.operators.pageday import HOURS, daily_views, distinct_keys, hour_matrix
+from trendmill.operators.pageday import HOURS, daily_views, dealt_by_page, distinct_keys, hour_matrix
 from trendmill.operators.trends import top_k_per
 from trendmill.sources.store import FACT_COLUMNS
 
@@ -134,7 +134,7 @@ def traffic_drivers(pageviews: DataFrame, k: int = 5) -> DataFrame:
     Every page-day counts for its own day and, as previous views, for the next loaded one, so pages
     that appear or vanish need no outer join.  ``project_change`` is over all pages of the project.
     """
-    daily = daily_views(pageviews).select(*PAGE_KEY, "day", "views")
+    daily = daily_views(dealt_by_page(pageviews)).select(*PAGE_KEY, "day", "views")
     days = pageviews.select("day").distinct()  # one row per loaded day
     order = Window.orderBy("day")
     days = days.select("day", F.lag("day").over(order).alias("previous_day"), F.lead("day").over(order).alias("next_day"))

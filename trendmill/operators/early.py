@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trendmill.config import DEFAULTS, PAGE_KEY, new_work_dir
 from trendmill.functions.scoring import weighted_growth, with_trend_score
-from trendmill.operators.pageday import HOURS, hour_matrix
+from trendmill.operators.pageday import HOURS, dealt_by_page, hour_matrix
 from trendmill.operators.trends import top_k_per
 
 FEATURES = ["growth", "rise", "early_rise", "size", "single", "single_size", "last_size", "last_hour", "seen_hours", "leads", "lead"]
@@ -28,7 +28,7 @@ def early_signs(pageviews: DataFrame, before_hour: int, k: int = DEFAULTS.top_k)
 
     ``early_rank`` is the rank by the trend score over those hours, NULL beyond ``k``.
     """
-    days = hour_matrix(pageviews.where(F.col("hour") < before_hour))
+    days = hour_matrix(dealt_by_page(pageviews.where(F.col("hour") < before_hour)))
     early = days.withColumn("series", F.slice("hours", 1, before_hour))
     scored = with_trend_score(early, "series", before_hour, keep_sparse=True)
     leaders = top_k_per(scored.select("day", *PAGE_KEY, "score"), ["day"], k).select("day", *PAGE_KEY, F.col("rank").alias("early_rank"))

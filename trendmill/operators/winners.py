@@ -13,8 +13,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.config import PAGE_KEY
-from trendmill.operators.pageday import HOURS, daily_views
+from trendmill.config import DEFAULTS, PAGE_KEY
+from trendmill.operators.pageday import HOURS, daily_views, dealt_by_page
 from trendmill.operators.trends import day_scores, top_k_per
 
 
@@ -43,7 +43,7 @@ def companions(pageviews: DataFrame, winners: DataFrame, k: int = 5) -> DataFram
         F.col("page").alias("winner_page"),
         unit_shape("series").alias("winner_shape"),
     )
-    rising = day_scores(pageviews).where(F.col("score") > 0)
+    rising = day_scores(dealt_by_page(pageviews, DEFAULTS.top_k)).where(F.col("score") > 0)
     rising = rising.select(F.col("day").alias("target_day"), *PAGE_KEY, "total_views", unit_shape("series").alias("shape"))
     other = (F.col("projectcode") != F.col("winner_project")) | (F.col("page") != F.col("winner_page"))
     product = reduce(add, [F.get("shape", F.lit(h)) * F.get("winner_shape", F.lit(h)) for h in range(HOURS)])

@@ -57,8 +57,8 @@ class ChangedTable(FactTable):
             self._note([(generation, batch, day, False) for day in days])
         return days
 
-    def _merged(self, days: list[int], changes: set[tuple[int, int, int]]) -> DataFrame:
-        """The table's rows of some days with the given changes of those days."""
+    def _parts(self, days: list[int], changes: set[tuple[int, int, int]]) -> list[DataFrame]:
+        """The table's rows of some days, and the given changes of those days."""
         parts = []
         if self.exists():
             parts.append(self.read().where(F.col("day").isin(days)).withColumn("generation", F.lit(-1).cast("bigint")))
@@ -66,6 +66,11 @@ class ChangedTable(FactTable):
         if paths:
             reader = self.spark.read.schema(f"{FACT_SCHEMA}, generation bigint").option("basePath", f"{self.path}_changes")
             parts.append(reader.parquet(*paths).select(*FACT_COLUMNS, "generation"))
+        return parts
+
+    def _merged(self, days: list[int], changes: set[tuple[int, int, int]]) -> DataFrame:
+        """The table's rows of some days with the given changes of those days."""
+        parts = self._parts(days, changes)
         if not parts:
             return self.spark.createDataFrame([], FACT_SCHEMA).select(*FACT_COLUMNS)
         latest = F.max_by("views", F.struct("generation", "views")).alias("views")
@@ -84,6 +89,10 @@ class ChangedTable(FactTable):
         """Rows of the given days as they are with all changes."""
         return self._merged(days, self._relevant()[1])
 
+    def size(self, days: list[int]) -> int:
+        """Stored rows and changes of the given days, counted without merging them: at least those of :meth:`current`."""
+        return sum(part.count() for part in self._parts(days, self._relevant()[1]))
+
     def compact(self) -> list[int]:
         """Bring all changes into the table, rewriting each changed day once.  Returns those days.
 

@@ -78,7 +78,7 @@ def series_clusters(pageviews: DataFrame, k: int = 6, seed: int = 7) -> DataFram
     from pyspark.ml.functions import array_to_vector
 
     daily = daily_views(pageviews).select(*PAGE_KEY, "day", "views")
-    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    span = pageviews.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if span["lo"] is None:
         return daily.select(*PAGE_KEY, F.lit(0).alias("cluster"), F.lit(0).alias("days"), F.array().cast("array<double>").alias("typical"))
     lo, hi = span["lo"], span["hi"]

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from trendmill.llm import bpe, chat, contamination, jaccard, language, lines, neighbours, pages, passages, suffixes
@@ -61,6 +62,24 @@ def test_repeated_passages(spark, texts):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in got} == want
 
 
+def test_words_of_near_copies_are_compared_once(spark):
+    """Near copies that mostly lack one of 30 words make one group; two words with just one document in common stay apart."""
+    rows = [(key, doc, doc, 8) for key in range(30) for doc in range(20) if doc == 0 or key != doc + 5]
+    rows += [(key, doc, doc, 8) for key, members in ((40, (50, *range(100, 110))), (41, (50, *range(200, 210)))) for doc in members]
+    placed = spark.createDataFrame(rows, "key long, id long, root long, width long")
+    mixed = placed.groupBy("key").agg(F.min("id").alias("lead"), F.count("*").alias("n"))
+    groups = {}
+    for r in jaccard._together(placed, mixed).collect():
+        groups.setdefault((r.key, r.n), []).append(r.id)
+    assert {k: sorted(v) for k, v in groups.items()} == {(0, 20): [*range(20)], (40, 11): [50, *range(100, 110)], (41, 11): [50, *range(200, 210)]}
+
+
+def test_slots_of_sketch_words_grow_with_the_texts(spark, texts):
+    rows, sketcher = docs(spark, texts), jaccard.Sketcher(5, jaccard.Fraction("0.75"))
+    small, large = (jaccard._commonness(rows, sketcher, size) for size in (1 << 20, 1 << 26))
+    assert large.size >= 4 * small.size and large.max() == small.max() > 0
+
+
 def test_jaccard_groups(spark, texts):
     sets = []
     for text in texts:

@@ -31,8 +31,11 @@ from trendmill.llm.textarrays import hashed_words, member, mix, pieces, row_part
 HASH_BITS, KEY_BITS, ROW_BITS = 46, 40, 18
 #: Documents with fewer shingles than 2**SINGLE_BAND keep every shingle in a sketch word of its own.
 SINGLE_BAND = 5
-#: How often sketch words occur is counted in this many slots.
-SLOT_BITS = 16
+#: How often sketch words occur is counted in slots, one for about this many bytes of text.  So a slot has as many other
+#: words in it whatever the corpus, and a word that stands out from them is common in few documents.
+SLOT_TEXT = 256
+#: Least and most slots, as powers of two; slots travel in parts of the least number.  Most: 16 MB for all tasks.
+SLOT_BITS, MOST_SLOT_BITS = 16, 24
 MIN_BITS = 9
 #: Texts to compare are found again by a bitmap over this many slots of their ids: 1 MB.
 ID_SLOTS = 1 << 23
@@ -97,15 +100,15 @@ class Sketcher:
             out.append((own[starts], mix(word + label[starts].astype(np.uint64)) >> np.uint64(64 - KEY_BITS)))
         return out
 
-    def rarest(self, column: pa.ChunkedArray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def rarest(self, column: pa.ChunkedArray, commonness: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Shingles, their bounds, and text and key of each text's rarest sketch words, one more than can differ."""
         shingles, bounds = shingle_sets(column, self.size)
         sizes = np.diff(bounds)
         differ = sizes * (self.similarity.denominator - self.similarity.numerator) // self.similarity.numerator
         out_rows, out_keys = [], []
         for rows, keys in self.words(shingles, bounds):
-            rarity = np.frexp(counts[(keys >> np.uint64(KEY_BITS - SLOT_BITS)).astype(np.int64)])[1].astype(np.uint64)
-            order = np.sort((rows.astype(np.uint64) << np.uint64(KEY_BITS + 6)) | (rarity << np.uint64(KEY_BITS)) | keys)
+            common = commonness[slots_of(keys, commonness.size)].astype(np.uint64)
+            order = np.sort((rows.astype(np.uint64) << np.uint64(KEY_BITS + 6)) | (common << np.uint64(KEY_BITS)) | keys)
             own = (order >> np.uint64(KEY_BITS + 6)).astype(np.int64)
             nth = np.arange(own.size) - np.searchsorted(own, own)
             use = nth <= differ[own]
@@ -114,6 +117,11 @@ class Sketcher:
         return shingles, bounds, np.concatenate(out_rows), np.concatenate(out_keys)
 
 
+def slots_of(keys: np.ndarray, slots: int) -> np.ndarray:
+    """The slot, of a power of two, that each sketch word is counted in."""
+    return (keys >> np.uint64(KEY_BITS + 1 - slots.bit_length())).astype(np.int64)
+
+
 def parity(shingles: np.ndarray) -> bytes:
     """Parity bits of a set: twice as many as it has shingles, to a power of two."""
     bits = max(MIN_BITS, int(2 * shingles.size - 1).bit_length())
@@ -146,26 +154,30 @@ def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(f"{folder}/{name}")
 
 
-def _word_counts(rows: DataFrame, sketcher: Sketcher) -> np.ndarray:
-    """How many sketch words of all documents fall into each slot; 512 KB whatever the corpus."""
+def _commonness(rows: DataFrame, sketcher: Sketcher, text_bytes: int) -> np.ndarray:
+    """How common the sketch words of each slot are over all documents, as the binary exponent of their number."""
+    slots = 1 << min(max(SLOT_BITS, (text_bytes // SLOT_TEXT).bit_length()), MOST_SLOT_BITS)
+    parts = slots >> SLOT_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, np.int64)
+        total = np.zeros(slots, np.uint32)
         for batch in row_parts(batches, "text"):
             for part in _parts(pa.Table.from_batches([batch])):
-                keys = np.concatenate([k for _, k in sketcher.words(*shingle_sets(part["text"], sketcher.size))])
-                total += np.bincount((keys >> np.uint64(KEY_BITS - SLOT_BITS)).astype(np.int64), minlength=total.size)
+                for _, keys in sketcher.words(*shingle_sets(part["text"], sketcher.size)):
+                    np.add.at(total, slots_of(keys, slots), np.uint32(1))
             give_back()
-        parts = [r.tobytes() for r in np.split(total, 16)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int64()), pa.array(parts, pa.binary())], ["part", "counts"])
+        for k, own in enumerate(np.split(total, parts)):
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int64()), pa.array([own.tobytes()], pa.binary())], ["part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        total = np.zeros(1 << SLOT_BITS, np.int64)
+        for counts in table["counts"]:
+            total += np.frombuffer(counts.as_py(), np.uint32)
+        return pa.table({"part": table["part"][:1], "counts": pa.array([np.frexp(total)[1].astype(np.uint8).tobytes()], pa.binary())})
 
     kind = "part long, counts binary"
     found = rows.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(found)]) if found else np.zeros(1 << SLOT_BITS, np.int64)
+    return np.concatenate([np.frombuffer(r["counts"], np.uint8) for r in sorted(found)]) if found else np.zeros(slots, np.uint8)
 
 
 def _sets(rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
@@ -319,6 +331,21 @@ def _crossing(shared: DataFrame, size: int, similarity: Fraction, every: bool) -
     return _grouped(shared, size).groupBy("bucket").applyInArrow(search, "a long, b long, root long").distinct()
 
 
+def _together(placed: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Documents of the sketch words in ``mixed``, where words with nearly the same documents become one.
+
+    Near copies share many words, and each word would compare them all again.  So the words with the
+    same first document (``lead``) are taken together, under the smallest of them, unless that makes more
+    pairs than the words have one by one.  No pair is lost: all documents of a word stay together.
+    """
+    rows = placed.join(mixed, "key")
+    apart = mixed.groupBy("lead").agg(F.sum(F.col("n") * F.col("n")).alias("pairs"), F.min("key").alias("first"))
+    joint = rows.select("lead", "id").distinct().groupBy("lead").agg(F.count("*").alias("docs"))
+    joint = joint.join(apart, "lead").where(F.col("docs") * F.col("docs") <= F.col("pairs")).select("lead", "first", "docs")
+    key, n = F.coalesce("first", "key").alias("key"), F.coalesce("docs", "n").alias("n")
+    return rows.join(joint, "lead", "left").select(key, "id", "root", "width", n).distinct()
+
+
 def _grouped(shared: DataFrame, size: int) -> DataFrame:
     """Rows of sketch words with the group they are compared in, dealt into buckets; ``size`` is their bytes together.
 
@@ -385,19 +412,19 @@ def group_similar(
     rows, slices = dealt(docs, id_col, text_col, slice_bytes)
     ranges, sketcher = ranges_for(slices), Sketcher(size, share)
     by_slice = rows.groupBy("slice")
-    counts = docs.sparkSession.sparkContext.broadcast(_word_counts(rows, sketcher))
+    common = docs.sparkSession.sparkContext.broadcast(_commonness(rows, sketcher, slices * slice_bytes))
     up = np.uint64(64 - KEY_BITS)
 
     def send_keys(table: pa.Table) -> pa.Table:
         give_back()
-        keys = [np.zeros(0, np.uint64), *(sketcher.rarest(part["text"], counts.value)[3] for part in _parts(table))]
+        keys = [np.zeros(0, np.uint64), *(sketcher.rarest(part["text"], common.value)[3] for part in _parts(table))]
         sent = np.sort(shortened(np.concatenate(keys) << up, ranges))
         return claims(table["slice"][0].as_py(), sent[np.append(True, sent[1:] != sent[:-1])[: sent.size]], ranges)
 
     def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
         give_back()
         found = answered(answers)
-        parts = [(part, *sketcher.rarest(part["text"], counts.value)) for part in _parts(table)]
+        parts = [(part, *sketcher.rarest(part["text"], common.value)) for part in _parts(table)]
         own = repeated(np.concatenate([np.zeros(0, np.uint64), *(p[4] for p in parts)]))
         out: dict[str, list] = {"n_shingles": [], "digest": [], "keys": [], "parity": []}
         for part, shingles, bounds, texts, keys in parts:
@@ -446,13 +473,13 @@ def group_similar(
     while True:
         placed = words.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         members = F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members")
-        sums = members, F.count("*").alias("n"), F.sum("width").alias("width")
+        sums = members, F.count("*").alias("n"), F.min("id").alias("lead")
         mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), *sums)
-        mixed = mixed.where("low != high").groupBy("members", "n").agg(F.min(F.struct("key", "width")).alias("one"))
-        mixed = _stored(mixed.select("one.key", "n", "one.width"), folder, f"mixed-{number}")
-        total = mixed.agg(F.sum(F.col("width") * F.ceil(F.col("n") / BLOCK))).first()[0] or 0
-        shared = placed.drop("width").join(mixed.drop("width"), "key").join(bits, "id")
-        crossing = _stored(_crossing(shared, int(total), share, every), folder, f"pairs-{number}")
+        mixed = mixed.where("low != high").groupBy("members", "n").agg(F.min(F.struct("key", "lead")).alias("one"))
+        mixed = _stored(mixed.select("one.key", "one.lead", "n"), folder, f"mixed-{number}")
+        shared = _stored(_together(placed, mixed), folder, f"shared-{number}")
+        total = shared.agg(F.sum(F.col("width") * F.ceil(F.col("n") / BLOCK))).first()[0] or 0
+        crossing = _stored(_crossing(shared.drop("width").join(bits, "id"), int(total), share, every), folder, f"pairs-{number}")
         links = linked(crossing.where("b is not null").select("a", "b"), f"links-{number}")
         roots = _joined(roots, links, folder, f"groups-{number}")
         # pairs that were left out matter only if their groups are still apart

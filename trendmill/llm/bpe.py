@@ -14,16 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.llm.textarrays import tidy
+
 #: How byte-level BPE splits text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _LOOSE = re.compile(r" \s|\s ")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 #: Encoded words and chunks that a task remembers before it starts afresh.
-REMEMBERED = 900_000
+REMEMBERED = 200_000
 _NONE = np.int64(1) << 60
 _PIECE_CHARS = 1 << 19
 
@@ -181,18 +184,18 @@ def _mapped(docs: DataFrame, source: str, target: str, kind: str, tokenizer: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = Bpe(shared.value)
         for batch in batches:
-            values = batch.column(source).to_pylist()
+            sizes = pc.binary_length(batch.column(source)).to_pylist()
             begin = size = 0
-            for k, value in enumerate(values):
-                size += len(value or "") // weight
-                if size >= _PIECE_CHARS or k == len(values) - 1:
-                    part = values[begin : k + 1]
+            for k, n in enumerate(sizes):
+                size += (n or 0) // weight
+                if size >= _PIECE_CHARS or k == len(sizes) - 1:
+                    part = batch.column(source).slice(begin, k + 1 - begin).to_pylist()
                     made = bpe.encode([x or "" for x in part]) if work == "encode" else [bpe.decode(x or b"") for x in part]
                     kept = batch.slice(begin, k + 1 - begin).select(names)
                     yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(made, pa.binary() if kind == "binary" else pa.string())], [*names, target])
                     begin, size = k + 1, 0
 
-    return docs.mapInArrow(run, f"{fields}, `{target}` {kind}")
+    return docs.mapInArrow(tidy(run), f"{fields}, `{target}` {kind}")
 
 
 def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.llm.textarrays import hashed_words, member, mix
+from trendmill.llm.textarrays import hashed_words, member, mix, tidy
 
 #: Items compared in one pass over the documents; their shingles are broadcast.
 PASS_ITEMS = 20_000
@@ -170,4 +170,4 @@ def _search(rows: DataFrame, index: Index, similarity: float) -> DataFrame:
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], kind) for k, kind in enumerate(kinds)], ["doc_id", "item_id", "similarity", "start"])
 
-    return rows.mapInArrow(search, "doc_id long, item_id long, similarity double, start long")
+    return rows.mapInArrow(tidy(search), "doc_id long, item_id long, similarity double, start long")

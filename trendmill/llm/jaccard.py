@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trendmill.config import new_work_dir
 from trendmill.llm.slices import CLAIMS, answered, claims, dealt, held_elsewhere, ranges_for, repeated, shortened
-from trendmill.llm.textarrays import hashed_words, member, mix, pieces, row_parts, utf8
+from trendmill.llm.textarrays import give_back, hashed_words, member, mix, pieces, row_parts, utf8
 
 #: Bits of a shingle's hash and of a sketch word's key; texts are handled 2**ROW_BITS at a time.
 HASH_BITS, KEY_BITS, ROW_BITS = 46, 40, 18
@@ -137,11 +137,6 @@ def fold(bits: np.ndarray, size: int) -> np.ndarray:
     return bits
 
 
-def give_back() -> None:
-    """Return memory that Arrow has freed to the system; else a worker keeps it, also for later tasks."""
-    pa.default_memory_pool().release_unused()
-
-
 def _parts(table: pa.Table) -> Iterator[pa.Table]:
     for begin, end in pieces(utf8(table["text"])[1], PART_BYTES):
         for first in range(begin, end, 1 << ROW_BITS):

@@ -14,9 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.llm.textarrays import tidy
+
 #: An n-gram is three characters, lower-cased, with one space for whatever is no letter.
 BUCKET_BITS = 16
 #: More labels than this are no languages; it also bounds the broadcast matrix (256 MB).
@@ -68,12 +71,13 @@ def _blank() -> int:
 def _batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Row ranges with a bounded number of characters, one text at least."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(text).to_pylist()]
+        sizes = pc.utf8_length(batch.column(text).cast(pa.string())).to_pylist()
         begin = size = 0
-        for k, t in enumerate(texts):
-            size += len(t)
-            if size >= _PIECE_CHARS or k == len(texts) - 1:
-                yield batch.slice(begin, k + 1 - begin), texts[begin : k + 1]
+        for k, n in enumerate(sizes):
+            size += n or 0
+            if size >= _PIECE_CHARS or k == len(sizes) - 1:
+                part = batch.slice(begin, k + 1 - begin)
+                yield part, [t or "" for t in part.column(text).to_pylist()]
                 begin, size = k + 1, 0
 
 
@@ -99,7 +103,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
             yield pa.record_batch({"lang": [lang] * (used.size + 1), "bucket": np.r_[-1, used], "n": np.r_[docs[lang], n[used]]})
 
     found = (
-        rows.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+        rows.mapInArrow(tidy(count), "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     ).toPandas()
     languages = tuple(sorted(found["lang"].unique()))
     if len(languages) > MAX_LANGUAGES:
@@ -155,4 +159,4 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", least
             columns = [*batch.columns, pa.array(langs, pa.string()), pa.array(scores)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 
-    return docs.mapInArrow(score, f"{fields}, lang_pred string, score double")
+    return docs.mapInArrow(tidy(score), f"{fields}, lang_pred string, score double")

@@ -6,7 +6,8 @@ millions of words in a few array operations.  A null text counts as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -70,6 +71,23 @@ def row_parts(batches: Iterator[pa.RecordBatch], text: str, limit: int = 4 << 20
             yield batch.slice(begin, end - begin)
 
 
+def give_back() -> None:
+    """Return memory that Arrow and numpy have freed to the system; else a worker keeps it, also for later tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The same work over batches; once it has ended and holds nothing any more, its memory is given back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        give_back()
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that all their bits depend on all bits of the input."""
     x = x ^ (x >> np.uint64(30))

@@ -145,6 +145,26 @@ def test_shared_lines(spark):
     assert lines.align([1, 2, 3, 4, 2], [9, 3, 4, 1, 2]) == [(2, 1), (3, 2), (4, 4)]
 
 
+def test_a_common_line_is_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(lines, "PARTNERS", 16)
+    pairs = spark.createDataFrame([(k, 0) for k in range(1, 401)] + [(k, 1) for k in range(2, 12)], "id long, first long")
+    placed, parts = lines.dealt(pairs)
+    assert [tuple(r) for r in parts.collect()] == [(0, 25)]
+    groups = {(r["first"], r["part"]): r["count"] for r in placed.groupBy("first", "part").count().collect()}
+    assert sum(groups.values()) == 410 and groups[1, 0] == 10 and max(groups.values()) < 48
+
+    common = "a line of more than thirty characters in every text"
+    found = lines.remove_shared_lines(docs(spark, [f"{k}\n{common}\n{k}{k}" for k in range(100)])).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [f"0\n{common}\n00", *(f"{k}\n{k}{k}" for k in range(1, 100))]
+
+
+def test_white_space_around_lines(spark):
+    ends = ["", " ", "\t", " \t \r", "\x0b\f", " \x85", "\t\u2028", "\u2029", "\xa0", "\u3000 "]
+    rows = spark.createDataFrame([(f"{a}x y{b}",) for a in ("", "  ", "\t") for b in ends] + [("",), ("  ",), ("\t",)], "line string")
+    plain = F.trim(F.regexp_replace("line", r"\s+$", ""))
+    assert rows.where(lines.trimmed(F.col("line")) != plain).count() == 0
+
+
 def test_long_copies_and_clashing_names(spark):
     long = "\n".join(f"line {k}" for k in range(100_000))
     made = spark.createDataFrame([(0, long, 5, 6), (1, f"own\n{long}\nend", 7, 8), (2, None, 9, 9)], "doc_id long, text string, places int, id int")

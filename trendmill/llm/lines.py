@@ -20,7 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from trendmill.llm.textarrays import mix, spans
+from trendmill.llm.textarrays import mix, spans, tidy
+
+#: Documents that one task compares with the same earlier one; more of them are dealt into parts.
+PARTNERS = 1 << 10
+#: Last characters of lines in which the expression ``\s+$`` can find something.
+_LINE_ENDS = " \t\n\x0b\f\r\x85\u2028\u2029"
 
 
 def split_lines(text: Column) -> Column:
@@ -28,6 +33,23 @@ def split_lines(text: Column) -> Column:
     return F.coalesce(F.split(text, "\n"), F.array().cast("array<string>"))
 
 
+def trimmed(line: Column) -> Column:
+    """A line without white space at its end and spaces at its start; most lines have none and cost no search."""
+    return F.trim(F.when(F.right(line, F.lit(1)).isin(*_LINE_ENDS), F.regexp_replace(line, r"\s+$", "")).otherwise(line))
+
+
+def dealt(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs with the ``part`` they are compared in, and the parts of each document that has several.
+
+    A line in many documents leads all of them to the first that has it, so the
+    documents to compare with that one grow with the corpus; no task gets them all.
+    """
+    parts = pairs.groupBy("first").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("parts")).where("parts > 1")
+    part = F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), F.lit(0)).cast("int")
+    # at most one row for every PARTNERS pairs
+    return pairs.join(F.broadcast(parts), "first", "left").select("id", "first", part.alias("part")), parts
+
+
 def _once(lines: list[int], begin: int, end: int) -> dict[int, int]:
     counts = Counter(lines[begin:end])
     return {lines[k]: k for k in range(begin, end) if counts[lines[k]] == 1}
@@ -126,8 +148,8 @@ def remove_shared_lines(docs: DataFrame, least: int = 30, id_col: str = "doc_id"
     """
     docs = docs.drop("n_lines", "n_removed")
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), split_lines(F.col(text_col).cast("string")).alias("lines"))
-    trimmed = texts.select("id", F.transform("lines", lambda x: F.trim(F.regexp_replace(x, r"\s+$", ""))).alias("lines"))
-    hashed = trimmed.select("id", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("lines", F.length).alias("sizes"))
+    clean = texts.select("id", F.transform("lines", trimmed).alias("lines"))
+    hashed = clean.select("id", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("lines", F.length).alias("sizes"))
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +157,7 @@ def remove_shared_lines(docs: DataFrame, least: int = 30, id_col: str = "doc_id"
             found = np.unique(np.stack([rows.astype(np.uint64), keys]), axis=1)
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(found[0].view(np.int64))), pa.array(found[1].view(np.int64))], ["id", "run"])
 
-    runs = hashed.mapInArrow(list_runs, "id long, run long")
+    runs = hashed.mapInArrow(tidy(list_runs), "id long, run long")
     firsts = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last").drop("last")
     pairs = runs.join(firsts, "run").where("id != first").select("id", "first").distinct()
 
@@ -155,8 +177,12 @@ def remove_shared_lines(docs: DataFrame, least: int = 30, id_col: str = "doc_id"
 
     # a repeated id has no text of its own to align
     single = hashed.groupBy("id").agg(F.count("*").alias("rows"), F.first("hashes").alias("hashes"), F.first("sizes").alias("sizes")).where("rows = 1").drop("rows")
-    both = pairs.join(single, "id").join(single.select(F.col("id").alias("first"), F.col("hashes").alias("old"), F.col("sizes").alias("old_sizes")), "first").drop("first")
-    removed = both.mapInArrow(compare, "id long, places array<int>").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("__places"))
+    pairs, parts = dealt(pairs)
+    part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+    earlier = single.select(F.col("id").alias("first"), F.col("hashes").alias("old"), F.col("sizes").alias("old_sizes"))
+    earlier = earlier.join(F.broadcast(parts), "first", "left").select("first", "old", "old_sizes", part)
+    both = pairs.join(single, "id").join(earlier, ["first", "part"]).drop("first", "part")
+    removed = both.mapInArrow(tidy(compare), "id long, places array<int>").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("__places"))
     joined = docs.join(removed.withColumnRenamed("id", "__removed_from"), F.col(id_col).cast("long") == F.col("__removed_from"), "left")
     text, gone = F.col(text_col).cast("string"), F.col("__places")
     n_removed = F.coalesce(F.size(gone), F.lit(0))

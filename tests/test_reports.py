@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from trendmill.operators import trends as ranking
+from trendmill.operators import winners
 from trendmill.plans import backfill, report, trends
 from trendmill.sources.archive import ReportArchive
 
@@ -91,6 +92,27 @@ def test_companions_follow_the_winners_hours(spark, tmp_dir):
     assert {r.target_day for r in got} == {3}
 
 
+def test_a_shape_takes_the_mean_once_and_not_for_every_hour(spark):
+    steep, flat, none = [0] * 22 + [10, 80], [7] * 24, [None] * 24
+    rows = spark.createDataFrame([(steep,), (flat,), (none,), (None,)], "series array<bigint>")
+    shaped = rows.select(winners.unit_shape("series").alias("shape"))
+    mean = sum(steep) / 24
+    length = sum((v - mean) ** 2 for v in steep) ** 0.5
+    assert [r.shape for r in shaped.collect()] == [pytest.approx([(v - mean) / length for v in steep]), None, None, None]
+    plan = shaped._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(series") == 2  # for the length, and for the scaled series
+
+
+def test_a_filter_on_the_score_reads_the_hours_once_for_growth_and_once_for_views(spark):
+    rows = [("en", "A", 10, 2, 3), ("en", "A", 30, 2, 9), ("en", "A", 20, 2, 9), ("en", "A", None, 2, 11), ("en", "B", 9, 2, 1), (None, None, 5, 2, 1)]
+    scored = ranking.day_scores(spark.createDataFrame(rows, FACT))
+    got = {r.page: (r.total_views, r.score) for r in scored.collect()}
+    assert got == {"A": (40, pytest.approx(20 / 15 / 40**0.5)), "B": (9, None), None: (5, None)}
+    rising = scored.where("score > 0").select("page")
+    assert [r.page for r in rising.collect()] == ["A"]
+    assert rising._jdf.queryExecution().optimizedPlan().toString().count("filter(transform(") <= 2
+
+
 def test_custom_weights_drop_ages_without_coefficient(spark, tmp_dir):
     rows = [("en", "A", 10, 2, 20), ("en", "A", 30, 2, 22), ("en", "A", 70, 2, 23), ("en", "B", 9, 2, 1)]
     spark.createDataFrame(rows, FACT).write.parquet(f"{tmp_dir}/pageviews.parquet")

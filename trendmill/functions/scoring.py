trend_companions: take a series' mean and length once, and score a page in one pass

Symptom: finding the companions of each day's winners took 3773 CPU seconds per GB of input.
Evidence: one stage had 87 of about 105 CPU seconds on 2.0 million rows. It took a page's mean and length anew for every hour, and the filter on the score collected the page's hours five times.
Fix: mean and length are taken once where their sums end, growth and views come from one list of observed hours, the correlation uses array functions, as its generated code was too long to be compiled, and rankings fill the empty hours of winners only.
Effect: at 1 GB of input CPU 1569 -> 639 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 8224 -> 2588 s, shuffle 7.29 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1564 -> 658 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -31,8 +31,8 @@ def recency_weight(bucket: Column | str, horizon: Column | int) -> Column:
 
 def observed_points(series: Column | str) -> Column:
     """Array of ``struct(t, v)`` for the non-NULL slots of a series, in bucket order."""
-    pts = F.transform(_col(series), lambda v, i: F.struct(i.alias("t"), v.alias("v")))
-    return F.filter(pts, lambda p: p["v"].isNotNull())
+    pts = F.transform(_col(series), lambda v, i: F.when(v.isNotNull(), F.struct(i.alias("t"), v.alias("v"))))
+    return F.filter(pts, lambda p: p.isNotNull())
 
 
 def series_total(series: Column | str) -> Column:
@@ -46,19 +46,17 @@ def weighted_growth(points: Column | str, horizon: int) -> Column:
     """Sum of the weighted deltas between consecutive observed points.
 
     NULL when there is at most one point.  Deltas are added in time order so
-    equal series give bit-identical scores.
+    equal series give bit-identical scores.  The points are gone through once,
+    as a filter on the score would otherwise collect them anew for each use.
     """
-    pts = _col(points)
-    n = F.size(pts)
-    later = F.slice(pts, 2, n - 1)
-    earlier = F.slice(pts, 1, n - 1)
-    deltas = F.zip_with(
-        later,
-        earlier,
-        lambda cur, prev: (cur["v"] - prev["v"]).cast("double") / (F.lit(horizon) - cur["t"]),
-    )
-    total = F.aggregate(deltas, F.lit(0.0), lambda acc, d: acc + d)
-    return F.when(n > 1, total)
+    before = F.struct(F.lit(None).cast("bigint").alias("v"), F.lit(None).cast("double").alias("growth"))
+
+    def add_delta(seen: Column, point: Column) -> Column:
+        # NULL at the first point, which has none before it
+        delta = (point["v"] - seen["v"]).cast("double") / (F.lit(horizon) - point["t"])
+        return F.struct(point["v"].alias("v"), (F.coalesce(seen["growth"], F.lit(0.0)) + delta).alias("growth"))
+
+    return F.aggregate(_col(points), before, add_delta, lambda seen: seen["growth"])
 
 
 def trend_score(growth: Column | str, total_views: Column | str) -> Column:
@@ -76,7 +74,7 @@ def with_trend_score(df, series: str, horizon: int, keep_sparse: bool = False):
     out = df.withColumn("_points", observed_points(series))
     out = out.withColumns(
         {
-            "total_views": series_total(series),
+            "total_views": F.aggregate("_points", F.lit(0).cast("bigint"), lambda total, p: total + p["v"]),
             "_growth": weighted_growth("_points", horizon),
         }
     )

@@ -45,13 +45,14 @@ def top_k_per(scored: DataFrame, by: list[str], k: int = DEFAULTS.top_k, order:
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def day_scores(pageviews: DataFrame) -> DataFrame:
+def day_scores(pageviews: DataFrame, keep_sparse: bool = False) -> DataFrame:
     """One-day score of every page-day: ``projectcode, page, day, total_views, score, series``.
 
-    Deltas never cross midnight: each day is scored on its own hours.
+    Deltas never cross midnight: each day is scored on its own hours.  ``keep_sparse`` leaves
+    NULL in the hours without a row, for jobs that show the series of a few pages only.
     """
     m = hour_matrix(pageviews).withColumnRenamed("hours", "series")
-    return with_trend_score(m, "series", HOURS).select(*PAGE_KEY, "day", "total_views", "score", "series")
+    return with_trend_score(m, "series", HOURS, keep_sparse).select(*PAGE_KEY, "day", "total_views", "score", "series")
 
 
 def trending_24h(pageviews: DataFrame, day: int, k: int = DEFAULTS.top_k) -> DataFrame:
@@ -67,8 +68,9 @@ def rank_days(pageviews: DataFrame, k: int = DEFAULTS.top_k, days: list[int] | N
     """
     if days is not None:
         pageviews = pageviews.where(F.col("day").isin(days))
-    scored = day_scores(dealt_by_page(pageviews, rows=rows)).withColumnRenamed("day", "target_day")
-    return top_k_per(scored, ["target_day"], k).select("target_day", *RESULT_COLUMNS)
+    scored = day_scores(dealt_by_page(pageviews, rows=rows), keep_sparse=True).withColumnRenamed("day", "target_day")
+    best = top_k_per(scored, ["target_day"], k).withColumn("series", dense_series("series"))
+    return best.select("target_day", *RESULT_COLUMNS)
 
 
 def trending_bucketed(pageviews: DataFrame, day: int, factor: int = 3, k: int = DEFAULTS.top_k) -> DataFrame:

@@ -7,9 +7,6 @@ and can be broadcast, however many pages there are.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +18,18 @@ from trendmill.operators.trends import day_scores, top_k_per
 def unit_shape(series: str) -> Column:
     """A day's hourly views, less their mean and scaled to length one; NULL for a flat series.
 
-    The product of two such shapes is the series' Pearson correlation.
+    The product of two such shapes is the series' Pearson correlation.  Mean and length are taken where
+    their sums end, so each is worked out once per series and not again for every hour.
     """
-    mean = F.aggregate(series, F.lit(0.0), lambda total, v: total + v) / HOURS
-    centred = F.transform(series, lambda v: v - mean)
-    length = F.sqrt(F.aggregate(centred, F.lit(0.0), lambda total, c: total + c * c))
-    return F.when(length > 0, F.transform(centred, lambda c: c / length))
+    centred = F.aggregate(
+        series, F.lit(0.0), lambda total, v: total + v, lambda total: F.transform(series, lambda v: v - total / HOURS)
+    )
+    return F.aggregate(
+        centred,
+        F.lit(0.0),
+        lambda total, c: total + c * c,
+        lambda total: F.when(total > 0, F.transform(centred, lambda c: c / F.sqrt(total))),
+    )
 
 
 def companions(pageviews: DataFrame, winners: DataFrame, k: int = 5) -> DataFrame:
@@ -46,7 +49,8 @@ def companions(pageviews: DataFrame, winners: DataFrame, k: int = 5) -> DataFram
     rising = day_scores(dealt_by_page(pageviews, DEFAULTS.top_k)).where(F.col("score") > 0)
     rising = rising.select(F.col("day").alias("target_day"), *PAGE_KEY, "total_views", unit_shape("series").alias("shape"))
     other = (F.col("projectcode") != F.col("winner_project")) | (F.col("page") != F.col("winner_page"))
-    product = reduce(add, [F.get("shape", F.lit(h)) * F.get("winner_shape", F.lit(h)) for h in range(HOURS)])
+    products = F.zip_with("shape", "winner_shape", lambda own, winners: own * winners)
+    product = F.aggregate(products, F.lit(0.0), lambda total, p: total + p)
     pairs = (
         rising.join(F.broadcast(led), "target_day")
         .where(other)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from trendmill.operators import trends as ranking
-from trendmill.operators import winners
+from trendmill.operators import weighting, winners
 from trendmill.plans import backfill, report, trends
 from trendmill.sources.archive import ReportArchive
 
@@ -113,6 +113,18 @@ def test_a_filter_on_the_score_reads_the_hours_once_for_growth_and_once_for_view
     assert rising._jdf.queryExecution().optimizedPlan().toString().count("filter(transform(") <= 2
 
 
+def test_weightings_are_summed_side_by_side(spark):
+    rows = [("en", "A", 5, 1, 70, 40), ("en", "A", 5, 2, 30, None), ("en", "B", 5, 3, 9, None), (None, None, 5, 1, 4, None)]
+    changes = spark.createDataFrame(rows, "projectcode string, page string, target_day int, age int, views bigint, change bigint")
+    entries = [("x", 1, 2.0), ("x", 1, 1.0), ("x", 2, None), (None, 2, 1.0), ("unused", 9, 1.0)]
+    weights = spark.createDataFrame(entries, "weighting string, age int, coef double")
+    ranked = weighting.rank_weighted(changes, weights)
+    got = {(r.weighting, r.page): (r["rank"], r.total_views, r.score) for r in ranked.collect()}
+    assert got == {("x", "A"): (1, 140, pytest.approx(120 / 140**0.5)), ("x", None): (2, 8, None), (None, "A"): (1, 30, None)}
+    assert "Aggregate [weighting" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert weighting.rank_weighted(changes, weights.limit(0)).collect() == []
+
+
 def test_custom_weights_drop_ages_without_coefficient(spark, tmp_dir):
     rows = [("en", "A", 10, 2, 20), ("en", "A", 30, 2, 22), ("en", "A", 70, 2, 23), ("en", "B", 9, 2, 1)]
     spark.createDataFrame(rows, FACT).write.parquet(f"{tmp_dir}/pageviews.parquet")

trending_weighted: sum all weightings side by side

Symptom: ranking the history under two weightings took 2834 CPU seconds per GB of input.
Evidence: every change was copied once per weighting before it was summed, so the stage of the trailing windows joined and summed each weighting's rows separately: 59 of about 82 CPU seconds on 2.0 million rows.
Fix: coefficients stand in one row per age with a column per weighting, so a change is joined and summed once for all of them; rows per weighting are made from the sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1308 -> 891 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 219 -> 212 MB; at 6 GB of input CPU 6264 -> 4030 s, shuffle 7.10 -> 7.11 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.40 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1263 -> 1241 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 219 -> 212 MB.

@@ -49,16 +49,32 @@ def rank_weighted(changes: DataFrame, weights: DataFrame, k: int = DEFAULTS.top_
 
     ``changes`` has ``projectcode, page, target_day, age, views, change``.  Rows whose age has no
     coefficient in a weighting count neither as change nor as views there, and a page without any
-    other row isn't ranked.  All weightings are summed in one pass: the weight table, a few rows
-    per weighting, is joined to the changes, which stay where they are.
+    other row isn't ranked.  The weightings stand side by side, in columns of their own, so a change is
+    summed once for all of them: the coefficients, one row per age, are joined to the changes, which stay where they are.
     """
     known = weights.where(F.col("coef").isNotNull()).select(
         F.col("age").cast("int").alias("age"), "weighting", F.col("coef").cast("double").alias("coef")
     )
-    sums = changes.join(known, "age").groupBy("weighting", "target_day", *PAGE_KEY).agg(
-        F.sum("views").alias("total_views"), F.sum(F.col("change") * F.col("coef")).alias("_growth")
+    # without any weighting no change finds a coefficient, so the nameless one stays empty
+    names = [row.weighting for row in known.select("weighting").distinct().collect()] or [None]
+    own = [F.lit(name).cast(known.schema["weighting"].dataType) for name in names]
+    coefs = known.groupBy("age").agg(
+        *[F.sum(F.when(F.col("weighting").eqNullSafe(name), F.col("coef"))).alias(f"_coef{i}") for i, name in enumerate(own)],
+        *[F.sum(F.when(F.col("weighting").eqNullSafe(name), 1)).alias(f"_times{i}") for i, name in enumerate(own)],
     )
-    scored = sums.withColumn("score", trend_score("_growth", "total_views"))
-    return top_k_per(scored, ["weighting", "target_day"], k).select(
+    sums = changes.join(F.broadcast(coefs), "age").groupBy(*PAGE_KEY, "target_day").agg(
+        *[F.sum(F.col("views") * F.col(f"_times{i}")).alias(f"_views{i}") for i in range(len(own))],
+        *[F.sum(F.col("change") * F.col(f"_coef{i}")).alias(f"_growth{i}") for i in range(len(own))],
+    )
+    each = [
+        F.struct(name.alias("weighting"), F.col(f"_views{i}").alias("total_views"), F.col(f"_growth{i}").alias("_growth"))
+        for i, name in enumerate(own)
+    ]
+    scored = (
+        sums.select(*PAGE_KEY, "target_day", F.inline(F.array(*each)))
+        .where(F.col("total_views").isNotNull())
+        .withColumn("score", trend_score("_growth", "total_views"))
+    )
+    return top_k_per(scored, ["target_day", "weighting"], k).select(
         "weighting", "target_day", "rank", *PAGE_KEY, "total_views", "score"
     )

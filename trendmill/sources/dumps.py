stream_trending_24h: parse each streamed line once

Symptom: keeping the day's top ten up to date took 515 CPU seconds per GB of input, and lines were parsed twice.
Evidence: the raw lines of a batch were kept, and both the stage of the rejects and that of the fact rows parsed them again: 18 CPU seconds on 2.4 million lines, the two dearest stages.
Fix: the parsed fields are kept instead, with the text of those lines only that do not parse; rejects and fact rows both read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1375 -> 960 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.73 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5440 -> 3463 s, shuffle 17.57 -> 17.57 GB, spill 0.00 -> 0.00 GB, read 18.83 -> 16.98 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1259 -> 1033 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.77 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -54,7 +54,9 @@ def parse_columns(line: Column | str = "line") -> dict[str, Column]:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """``path, projectcode, page, views, valid`` for every line."""
+    """``path, line, projectcode, page, views, valid`` for every line; lines parsed before stay as they are."""
+    if "valid" in lines.columns:
+        return lines
     cols = parse_columns("line")
     return lines.select(
         "path",
